@@ -56,6 +56,8 @@ APPENDED_COLUMNS = {
     "dim_service": ["service_key", *S.SERVICE_COLUMNS],
     "fact_churn": S.FACT_COLUMNS,
 }
+PREJOINED_COLUMNS = ["customerid", "churn_label", "churn_value", "churn_score", "cltv",
+                     "churn_reason", "customer_key", "location_key", "service_key"]
 CUSTOMER_STORED = S.CUSTOMER_SCHEMA + f", {UNIT} string, {CLOSED} string"
 
 # (table, control name, data step number); the watermark step is the next number.
@@ -102,6 +104,10 @@ class Warehouse:
             return []
         return sorted(str(s.getPath().getName()) for s in self._fs.listStatus(self._Path(path)))
 
+    def list_folder(self, path: str) -> list[str]:
+        """Names directly under a folder (empty if it does not exist)."""
+        return self._children(path)
+
     def _write_text(self, path: str, text: str) -> None:
         out = self._fs.create(self._Path(path), True)
         out.write(bytearray(text.encode("utf-8")))
@@ -183,6 +189,10 @@ class Warehouse:
         control.select("table_name", "last_load_timestamp").coalesce(1).write.mode("overwrite") \
             .parquet(self._p("control_table", f"v={version}"))
 
+    def record_watermark(self, target: str, value: dt.datetime, version: str) -> None:
+        """Store one target's watermark as a new control version."""
+        self._write_control(upsert_watermark(self.control(), target, value), version)
+
     # ------------------------------------------------------------------- runs
     def completed_batches(self) -> list[str]:
         """Batches of every completed run, ascending."""
@@ -204,15 +214,25 @@ class Warehouse:
 
     def run(self, landing: DataFrame, batch_ids: list[str] | None = None,
             run_date: dt.date | None = None, until: str = "fact_churn",
-            stop_after: int | None = None, extra_outputs: bool = False) -> RunReport:
+            stop_after: int | None = None, as_one_batch: str | None = None,
+            prejoined: bool = False) -> RunReport:
         """Load landed batches in ascending order as one restartable run.
 
         ``landing`` holds landed text rows with ``batch_id``. Batches already loaded
         by a completed run are skipped; an unfinished run is resumed first. The run
         date of each batch is ``run_date`` if given, else the date in its batch id.
-        ``until`` stops after that table's step; ``stop_after`` stops after that many
-        writes, as a crash would.
+        ``as_one_batch`` loads all given rows as the single batch of that id (invalid
+        rows keep their landed batch id in the quarantine). ``until`` ends the run
+        after that table's step; ``stop_after`` stops after that many writes, as a
+        crash would. ``prejoined`` also writes ``staging_fact_churn``: each fact with
+        its customer id.
         """
+        self._landed = landing
+        self._one_batch = as_one_batch is not None
+        if as_one_batch is not None:
+            landing = landing.withColumn(UNIT, F.lit(as_one_batch))
+            batch_ids = [as_one_batch]
+        self._prejoined = prejoined
         pending = self.unfinished_run()
         if pending is not None:
             run_id, units = pending
@@ -247,8 +267,7 @@ class Warehouse:
             report.steps_done.append(table)
             if table == until:
                 break
-        if until == "fact_churn":
-            self._write_text(self._p("_runs", run_id, "_COMPLETE"), "")
+        self._write_text(self._p("_runs", run_id, "_COMPLETE"), "")
         return report
 
     # ------------------------------------------------------------------ steps
@@ -262,12 +281,17 @@ class Warehouse:
         before, after = watermarks_before(units, unit_maxima(staged), start)
         return select_newer(staged, before), (after if after != start else None)
 
+    def prejoined_table(self) -> DataFrame:
+        """Facts with their customer id, as written by a run with ``prejoined=True``."""
+        return self.spark.read.parquet(self._p("staging_fact_churn")).select(*PREJOINED_COLUMNS)
+
     def _load_staging(self, landing, run_id, units, target, run_date, report):
         rows = landing.where(F.col(UNIT).isin(units))
         wm = watermark_of(self.control(), target)
         staged = staged_rows(rows, wm, units)
         self._write_appended("staging", staged.select(*S.STAGING_COLUMNS, UNIT))
-        self._write_appended("quarantine", quarantine_rows(rows))
+        landed = self._landed if self._one_batch else rows
+        self._write_appended("quarantine", quarantine_rows(landed))
         top = self._run_staged(units).agg(F.max(S.STAMP)).first()[0]
         return top if top is not None and top > wm else None
 
@@ -315,6 +339,10 @@ class Warehouse:
         start = max_key(self.appended("fact_churn", exclude=units), "churn_key")
         facts = keyed_facts(resolved, start)
         self._write_appended("fact_churn", facts.select(*S.FACT_COLUMNS, UNIT))
+        if self._prejoined:
+            facts.select(*PREJOINED_COLUMNS, UNIT).write.mode("overwrite") \
+                .option("partitionOverwriteMode", "dynamic").partitionBy(UNIT) \
+                .parquet(self._p("staging_fact_churn"))
         stored = self.appended("fact_churn", only=units)
         report.unresolved_fact_rows = stored.where(
             F.col("customer_key").isNull() | F.col("location_key").isNull()
