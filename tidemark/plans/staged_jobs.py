@@ -75,7 +75,7 @@ def versions_of_changed_customers(spark: SparkSession, tables_dir: str) -> DataF
     """All versions, history included, of customers with a changed attribute."""
     t = TableSet(spark, tables_dir)
     changed = _changes(t).select("customerid").distinct()
-    return t.dim_customer.join(changed, "customerid", "left_semi")
+    return t.dim_customer.join(changed, "customerid", "left_semi").select(*S.CUSTOMER_COLUMNS)
 
 
 def expire_changed_versions(spark: SparkSession, tables_dir: str,
