@@ -23,6 +23,7 @@ never loaded again.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +37,7 @@ from tidemark.operators.keys import max_key
 from tidemark.operators.scd2 import closed_column, scd2_load
 from tidemark.operators.units import select_newer, unit_maxima, watermarks_before
 from tidemark.operators.watermark import upsert_watermark, watermark_of
-from tidemark.plans.staging import quarantine_rows, staged_rows
+from tidemark.plans.staging import quarantine_rows, release_cache, staged_rows
 
 BASE_BATCH = "00000000000000"
 UNIT = S.BATCH_ID
@@ -79,6 +80,7 @@ class RunReport:
     steps_done: list[str] = field(default_factory=list)
     null_customer_rows: int = 0
     unresolved_fact_rows: int = 0
+    seconds: dict[str, float] = field(default_factory=dict)
 
 
 class Warehouse:
@@ -253,7 +255,9 @@ class Warehouse:
         for table, target, step in STEPS:
             wm_version = f"{run_id}_{step + 1:02d}"
             if wm_version not in self._versions("control_table"):
+                started = time.time()
                 new_wm = runners[table](landing, run_id, units, target, run_date, report)
+                report.seconds[table] = round(time.time() - started, 3)
                 writes += 1
                 if stop_after is not None and writes >= stop_after:
                     return report
@@ -288,10 +292,15 @@ class Warehouse:
     def _load_staging(self, landing, run_id, units, target, run_date, report):
         rows = landing.where(F.col(UNIT).isin(units))
         wm = watermark_of(self.control(), target)
-        staged = staged_rows(rows, wm, units)
+        t0 = time.time()
+        staged = staged_rows(rows, wm, units, cache=True)
         self._write_appended("staging", staged.select(*S.STAGING_COLUMNS, UNIT))
+        release_cache()
+        t1 = time.time()
         landed = self._landed if self._one_batch else rows
         self._write_appended("quarantine", quarantine_rows(landed))
+        report.seconds["staging.rows"] = round(t1 - t0, 3)
+        report.seconds["staging.quarantine"] = round(time.time() - t1, 3)
         top = self._run_staged(units).agg(F.max(S.STAMP)).first()[0]
         return top if top is not None and top > wm else None
 
