@@ -63,9 +63,9 @@ def test_stream_stops_and_restarts_without_loss(spark):
     stream_landing(spark, wh, root, checkpoint, max_files_per_trigger=1)
     # Restart over the same folders: nothing new is loaded.
     stream_landing(spark, wh, root, checkpoint, max_files_per_trigger=1)
-    reference = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
-    reference.run(feed)
+    batch_run = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    batch_run.run(feed)
     for table in ("staging", "dim_customer", "fact_churn", "control_table"):
         assert normalise([tuple(r) for r in wh.table(table).collect()]) == \
-            normalise([tuple(r) for r in reference.table(table).collect()]), table
+            normalise([tuple(r) for r in batch_run.table(table).collect()]), table
     assert sorted(wh.completed_batches()) == [B1, B2, B3]

@@ -44,7 +44,7 @@ def latest_state(rows: DataFrame, unit: str | None = S.BATCH_ID) -> DataFrame:
                         F.col(f"_s.{S.STAMP}").alias(S.STAMP)))
 
 
-def reference_versions(dim: DataFrame) -> DataFrame:
+def newest_current_versions(dim: DataFrame) -> DataFrame:
     """Per customer, its current version with the greatest key."""
     best = F.max(F.struct("customer_key", *ATTRS)).alias("_r")
     return (current_versions(dim).groupBy("customerid").agg(best)
@@ -59,7 +59,7 @@ def attribute_changes(states: DataFrame, dim: DataFrame, unit: str = S.BATCH_ID)
     (first unit) or when any tracked attribute differs, null-safely, from the
     customer's attributes after the previous unit.
     """
-    ref = reference_versions(dim)
+    ref = newest_current_versions(dim)
     w = Window.partitionBy("customerid").orderBy(unit)
     seq = states.join(ref, "customerid", "left")
     first = F.lag(unit).over(w).isNull()
