@@ -16,18 +16,20 @@ def distinct_members(rows: DataFrame, cols: list[str], unit: str = S.BATCH_ID) -
 
 
 def new_members(rows: DataFrame, existing: DataFrame, cols: list[str], key: str,
-                unit: str = S.BATCH_ID, dedupe: str = "table") -> DataFrame:
+                unit: str = S.BATCH_ID, dedupe: str = "table", start: int | None = None) -> DataFrame:
     """Members of ``rows`` that the dimension lacks, keyed above its maximum.
 
     ``dedupe='table'`` compares against every existing member, null-safely on all
     columns; ``'batch'`` only removes repeats within the offered rows. Keys follow
-    (first unit, member values), so a rerun gives every member the same key.
+    (first unit, member values), so a rerun gives every member the same key; they
+    start above ``start``, or above the existing maximum when it is not given.
     """
     members = distinct_members(rows, cols, unit)
     if dedupe == "table":
         current = existing.select(*cols).distinct()
         members = members.join(current, all_equal(members, current, cols), "left_anti")
-    start = max_key(existing, key)
+    if start is None:
+        start = max_key(existing, key)
     return assign_keys(members, key, [unit, *cols], start=start)
 
 

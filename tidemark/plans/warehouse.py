@@ -208,6 +208,24 @@ class Warehouse:
         done = self.completed_batches()
         return done[-1] if done else BASE_BATCH
 
+    def key_start(self, name: str, key: str, units: list[str]) -> int:
+        """Greatest key before this run: recorded by the last completed run, else scanned.
+
+        Keys are dense, so each run records its table's new maximum; later runs read
+        that one value instead of scanning a table that grows with every load.
+        """
+        for run in reversed(self._children(self._p("_runs"))):
+            if run in units or not self._exists(self._p("_runs", run, "_COMPLETE")):
+                continue
+            marker = self._p("_runs", run, f"{name}.max_key")
+            if self._exists(marker):
+                return int(self._read_text(marker).strip())
+        return max_key(self.appended(name, exclude=units), key)
+
+    def _record_key(self, run_id: str, name: str, key: str, units: list[str], start: int) -> None:
+        top = self.appended(name, only=units).agg(F.max(key)).first()[0]
+        self._write_text(self._p("_runs", run_id, f"{name}.max_key"), str(top if top is not None else start))
+
     def unfinished_run(self) -> tuple[str, list[str]] | None:
         for run in self._children(self._p("_runs")):
             if not self._exists(self._p("_runs", run, "_COMPLETE")):
@@ -304,20 +322,22 @@ class Warehouse:
         top = self._run_staged(units).agg(F.max(S.STAMP)).first()[0]
         return top if top is not None and top > wm else None
 
-    def _load_dimension(self, name, cols, key, units, target):
+    def _load_dimension(self, name, cols, key, run_id, units, target):
         selected, new_wm = self._selected(target, units)
         members = selected.select(*[to_int_or_null(F.col(c)).alias(c) if c == "zip_code" else F.col(c)
                                     for c in cols], UNIT)
         existing = self.appended(name, exclude=units)
-        added = new_members(members, existing, cols, key)
+        start = self.key_start(name, key, units)
+        added = new_members(members, existing, cols, key, start=start)
         self._write_appended(name, added.select(key, *cols, UNIT))
+        self._record_key(run_id, name, key, units, start)
         return new_wm
 
     def _load_location(self, landing, run_id, units, target, run_date, report):
-        return self._load_dimension("dim_location", S.LOCATION_COLUMNS, "location_key", units, target)
+        return self._load_dimension("dim_location", S.LOCATION_COLUMNS, "location_key", run_id, units, target)
 
     def _load_service(self, landing, run_id, units, target, run_date, report):
-        return self._load_dimension("dim_service", S.SERVICE_COLUMNS, "service_key", units, target)
+        return self._load_dimension("dim_service", S.SERVICE_COLUMNS, "service_key", run_id, units, target)
 
     def _load_customer(self, landing, run_id, units, target, run_date, report):
         selected, new_wm = self._selected(target, units)
@@ -345,9 +365,10 @@ class Warehouse:
 
     def _load_fact(self, landing, run_id, units, target, run_date, report):
         resolved, new_wm = self.fact_frame(run_id, units, target)
-        start = max_key(self.appended("fact_churn", exclude=units), "churn_key")
+        start = self.key_start("fact_churn", "churn_key", units)
         facts = keyed_facts(resolved, start)
         self._write_appended("fact_churn", facts.select(*S.FACT_COLUMNS, UNIT))
+        self._record_key(run_id, "fact_churn", "churn_key", units, start)
         if self._prejoined:
             facts.select(*PREJOINED_COLUMNS, UNIT).write.mode("overwrite") \
                 .option("partitionOverwriteMode", "dynamic").partitionBy(UNIT) \
