@@ -19,7 +19,7 @@ from tidemark.operators.scd2 import latest_state
 from tidemark.operators.watermark import newer_than, watermark_of
 from tidemark.plans.load_jobs import RUN_DATE
 from tidemark.plans.staging import staged_rows, valid_rows
-from tidemark.sources.tables import TableSet
+from tidemark.sources.tables import TableSet, spread
 
 ATTRS = S.CUSTOMER_ATTRIBUTES
 
@@ -27,7 +27,7 @@ ATTRS = S.CUSTOMER_ATTRIBUTES
 def staged(t: TableSet) -> DataFrame:
     """Rows one staging load of everything landed would add (single batch)."""
     wm = watermark_of(t.control_table, S.STAGING_TARGET)
-    valid = valid_rows(conform(t.churn_landing)).drop(S.BATCH_ID)
+    valid = valid_rows(conform(spread(t.churn_landing))).drop(S.BATCH_ID)
     return newer_than(valid, S.STAMP, wm).distinct()
 
 
