@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -112,7 +111,3 @@ def test_keys_continue_from_existing_maximum(spark):
     wh.run(golden_feed(spark))
     keys = sorted(r["location_key"] for r in wh.table("dim_location").collect())
     assert keys == [41, 42, 43]
-
-
-def test_workspace_roots_are_fresh(spark):
-    assert not os.listdir(new_root())

@@ -1,0 +1 @@
+"""DataFrame operators the loads are built from."""

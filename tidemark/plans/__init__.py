@@ -1,0 +1 @@
+"""The warehouse, its restartable runs and the jobs over it."""

@@ -1,0 +1 @@
+"""Continuous loading of landed batch folders."""
