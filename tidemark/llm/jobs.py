@@ -6,8 +6,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.llm import exact_dedup, packing, perspectives, simhash_dedup
+from tidemark.llm import (exact_dedup, language_id, packing, perspectives, pii, secrets, simhash_dedup,
+                          vector_search)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -38,3 +40,23 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def speaker_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversation rendered from each participant's point of view."""
     return perspectives.rotate_perspectives(_table(spark, tables_dir, "conversations"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's predicted language, learnt from three quarters of the labels."""
+    return language_id.identify_languages(_table(spark, tables_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding."""
+    return vector_search.nearest_vectors(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's personal data as spans."""
+    return pii.personal_data_digest(pii.find_personal_data(_table(spark, tables_dir, "documents")))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's secrets as spans."""
+    return secrets.secrets_digest(secrets.find_secrets(_table(spark, tables_dir, "documents")))
