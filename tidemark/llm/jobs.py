@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (exact_dedup, language_id, packing, perspectives, pii, secrets, simhash_dedup,
-                          vector_search)
+from tidemark.llm import (exact_dedup, language_id, packing, perspectives, pii,
+                          repeated_passages, secrets, simhash_dedup, vector_search)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -60,3 +60,9 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's secrets as spans."""
     return secrets.secrets_digest(secrets.find_secrets(_table(spark, tables_dir, "documents")))
+
+
+def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without its repeated passages, as a digest."""
+    kept = repeated_passages.remove_repeated_passages(_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -30,12 +30,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.blocks import deal_groups, whole_tasks
 from tidemark.llm.components import connected_components
 from tidemark.llm.texts import map_texts
 from tidemark.session import ensure_checkpoint_dir
 
 HASH_SEED = 42
 BLOCK_ROWS = 16384      # fingerprints of one group that a task takes at once, times two
+TASK_ROWS = 1 << 17     # fingerprints of small groups taken together
 GROUP_ROWS = 512        # average group size up to which no further segment is added
 FANOUT = 4
 FRONTIER = 1 << 16      # node pairs expanded at once
@@ -173,19 +175,8 @@ def near_links(nodes: DataFrame, max_bits: int) -> DataFrame:
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     keyed = nodes.select("node", "bits", F.posexplode(F.array(*[F.lit(m) for m in signed])).alias("mask_no", "mask"))
     keyed = keyed.select("node", "bits", "mask_no", F.col("bits").bitwiseAND(F.col("mask")).alias("pattern"))
-    key = ["mask_no", "pattern"]
-    large = (keyed.groupBy(*key).count().where(F.col("count") > BLOCK_ROWS)
-                  .select(*key, F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks")))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = (keyed.join(large, key, "left")
-                  .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-                  .withColumn("block", block)
-                  .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                  .where("blocks = 1 or block <> other")
-                  .withColumn("task", F.xxhash64(*key, F.least("block", "other"), F.greatest("block", "other"))))
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in _whole_groups(batches):
+        for rows in whole_tasks(batches, TASK_ROWS):
             codes = rows["bits"].to_numpy().view(np.uint64)
             order = np.lexsort((gray_rank(codes), rows["task"].to_numpy()))
             node = rows["node"].to_numpy()[order]
@@ -193,25 +184,8 @@ def near_links(nodes: DataFrame, max_bits: int) -> DataFrame:
             joined = label != np.arange(len(label))
             yield pd.DataFrame({"a": node[joined], "b": node[label[joined]]})
 
-    return (dealt.select("task", "node", "bits").repartition("task").sortWithinPartitions("task")
-                 .mapInPandas(run, "a long, b long").distinct())
-
-
-def _whole_groups(batches: Iterator[pd.DataFrame], least_rows: int = 1 << 17) -> Iterator[pd.DataFrame]:
-    """Regroup batches sorted by task into frames that never split a task."""
-    held: list[pd.DataFrame] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) < least_rows:
-            continue
-        rows = pd.concat(held, ignore_index=True)
-        last = rows["task"].to_numpy() == rows["task"].iat[-1]
-        if not last.all():
-            yield rows[~last]
-            rows = rows[last]
-        held = [rows]
-    if held and sum(map(len, held)):
-        yield pd.concat(held, ignore_index=True)
+    dealt = deal_groups(keyed, ["mask_no", "pattern"], F.col("node"), BLOCK_ROWS)
+    return dealt.select("task", "node", "bits").mapInPandas(run, "a long, b long").distinct()
 
 
 def simhash_components(docs: DataFrame, words_per_shingle: int = 4, max_bits: int = 4) -> DataFrame:
