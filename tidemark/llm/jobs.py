@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (exact_dedup, language_id, packing, perspectives, pii,
-                          repeated_passages, secrets, simhash_dedup, vector_search)
+from tidemark.llm import (exact_dedup, language_id, packing, perspectives, piece_tokenizer,
+                          pii, repeated_passages, secrets, simhash_dedup, vector_search)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -66,3 +66,12 @@ def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame
     """What is left of each document without its repeated passages, as a digest."""
     kept = repeated_passages.remove_repeated_passages(_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and the digest of the text decoded from them."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    encoded = piece_tokenizer.encode_documents(_table(spark, tables_dir, "documents"), model)
+    return piece_tokenizer.decode_documents(encoded, model).select(
+        "doc_id", F.size("ids").alias("n_ids"), "ids", F.sha2("text", 256).alias("decoded_sha256"))

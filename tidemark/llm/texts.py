@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,10 @@ from pyspark.sql.types import StructType
 ROWS_AT_ONCE = 256      # texts held as Python strings at a time
 
 
+def _column(values: list | np.ndarray | pa.Array, kind: pa.DataType) -> pa.Array:
+    return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
+
+
 def map_texts(docs: DataFrame, read: Callable[[list[str]], dict[str, list]], columns: str,
               nulls: bool = False) -> DataFrame:
     """(doc_id, ``columns``) with what ``read`` returns for lists of texts, by column name.
@@ -29,7 +34,7 @@ def map_texts(docs: DataFrame, read: Callable[[list[str]], dict[str, list]], col
                 part = batch.slice(at, ROWS_AT_ONCE)
                 texts = part.column(1).to_pylist()
                 found = read(texts if nulls else [t or "" for t in texts])
-                arrays = [part.column(0), *(pa.array(found[f.name], f.type) for f in list(arrow)[1:])]
+                arrays = [part.column(0), *(_column(found[f.name], f.type) for f in list(arrow)[1:])]
                 yield pa.RecordBatch.from_arrays(arrays, schema=arrow)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
