@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import B1, B2, B3, golden_feed, odd_feed
 from tests.compare import normalise
 from tidemark import schema as S
+from tidemark.operators.watermark import newer_than
 from tidemark.plans.load_jobs import table_summary
 from tidemark.plans.warehouse import Warehouse
+from tidemark.sources.landing import land_csv
+from tidemark.streaming.landing_stream import stream_landing
 
 TABLES = ["staging", "quarantine", "dim_location", "dim_service", "dim_customer", "fact_churn",
           "control_table"]
@@ -111,3 +116,75 @@ def test_keys_continue_from_existing_maximum(spark):
     wh.run(golden_feed(spark))
     keys = sorted(r["location_key"] for r in wh.table("dim_location").collect())
     assert keys == [41, 42, 43]
+
+
+def days(feed, *batches):
+    return feed.where(F.col("batch_id").isin(*batches))
+
+
+@pytest.mark.parametrize("stop", [1, 7])
+def test_next_day_after_a_crash_loads_both_batches(spark, stop):
+    feed = odd_feed(spark)
+    clean = Warehouse(spark, new_root())
+    clean.run(feed)
+    wh = Warehouse(spark, new_root())
+    wh.run(days(feed, B1), stop_after=stop)
+    if stop == 1:
+        with pytest.raises(ValueError, match=B1):
+            wh.run(days(feed, B2, B3))
+        wh.run(feed)
+    else:
+        wh.run(days(feed, B2, B3))      # B1 is staged, so its landed rows are not needed
+    assert snapshot(wh) == snapshot(clean)
+
+
+def test_staging_first_and_the_rest_later(spark):
+    feed = odd_feed(spark)
+    clean = Warehouse(spark, new_root())
+    clean.run(feed)
+    wh = Warehouse(spark, new_root())
+    wh.run(days(feed, B1), until="staging")
+    wh.run(days(feed, B2), until="staging")
+    assert wh.table("fact_churn").count() == 0
+    wh.run(days(feed, B3))
+    assert snapshot(wh) == snapshot(clean)
+    again = Warehouse(spark, new_root())
+    again.run(feed, until="staging")
+    assert not again.run(feed).skipped
+    assert snapshot(again) == snapshot(clean)
+
+
+def test_older_batches_that_arrive_late_are_reported(spark):
+    feed = odd_feed(spark)
+    wh = Warehouse(spark, new_root())
+    wh.run(days(feed, B1, B3))
+    report = wh.run(feed)
+    assert report.skipped and report.late_batches == [B2]
+
+
+def test_folder_in_two_parts_is_loaded_whole(spark):
+    feed, root = golden_feed(spark), new_root()
+    wh = Warehouse(spark, new_root())
+    columns = [c for c in feed.columns if c != "batch_id"]
+    first, second = days(feed, B1), days(feed, B2)
+    first.where("customerid = 'A'").select(*columns).write.option("header", True).option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").csv(f"{root}/batch_id={B1}")
+    stream_landing(spark, wh, root, f"{wh.root}-stream")
+    assert wh.completed_batches() == []
+    first.where("customerid <> 'A'").select(*columns).write.mode("append").option("header", True).csv(f"{root}/batch_id={B1}")
+    land_csv(second, root, B2)
+    stream_landing(spark, wh, root, f"{wh.root}-stream")
+    assert wh.completed_batches() == [B1, B2]
+    assert wh.table("staging").count() == 7
+
+
+def test_watermarks_do_not_shift_with_the_clock_zone(spark, monkeypatch):
+    mark = dt.datetime(2024, 7, 12, 10)
+    rows = spark.sql("select timestamp_ntz '2024-07-12 11:00:00' as at union all select timestamp_ntz '2024-07-12 10:00:00'")
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        assert [r["at"] for r in newer_than(rows, "at", mark).collect()] == [dt.datetime(2024, 7, 12, 11)]
+    finally:
+        monkeypatch.undo()
+        time.tzset()

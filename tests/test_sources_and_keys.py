@@ -6,14 +6,17 @@ import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.builders import B1, B2, B3, odd_feed
 from tests.compare import normalise
 from tests.conftest import data_dir
 from tidemark import schema as S
+from tidemark.functions.conform import is_blank, parse_bigint
 from tidemark.operators.keys import assign_keys
 from tidemark.plans.warehouse import Warehouse
-from tidemark.sources.landing import land_csv, land_csv_batches, read_landing, source_schema_with_batch
+from tidemark.sources.landing import (inferred_types, land_csv, land_csv_batches, read_landing,
+                                      source_schema_with_batch)
 from tidemark.sources.tables import TableSet
 from tidemark.streaming.landing_stream import stream_landing
 
@@ -69,3 +72,19 @@ def test_stream_stops_and_restarts_without_loss(spark):
         assert normalise([tuple(r) for r in wh.table(table).collect()]) == \
             normalise([tuple(r) for r in batch_run.table(table).collect()]), table
     assert sorted(wh.completed_batches()) == [B1, B2, B3]
+
+
+def test_empty_text_and_white_space_survive_landing(spark):
+    root = tempfile.mkdtemp(prefix="land-")
+    rows = [("", "a"), (None, "b"), ("\t12\n", "c"), (" ", "d")]
+    land_csv(spark.createDataFrame(rows, "v string, id string"), root, B1)
+    back = read_landing(spark, root, StructType.fromDDL("v string, id string, batch_id string"))
+    assert sorted([(r["v"], r["id"]) for r in back.collect()], key=lambda r: r[1]) == rows
+
+
+def test_white_space_around_numbers(spark):
+    row = spark.createDataFrame([("\t12\n", "\t", "12\n")], "a string, blank string, b string").select(
+        parse_bigint(F.col("a")).alias("a"), is_blank(F.col("blank")).alias("blank"))
+    assert row.first() == (12, True)
+    types = inferred_types(spark.createDataFrame([("12\n", "12")], "a string, b string"), ["a", "b"])
+    assert {r["column_name"]: r["inferred_type"] for r in types.collect()} == {"a": "string", "b": "bigint"}

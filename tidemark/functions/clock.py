@@ -18,9 +18,12 @@ def batch_id_for(run_ts: dt.datetime) -> str:
     return run_ts.strftime(BATCH_ID_FORMAT)
 
 
-def run_date_of(batch_id: str) -> dt.date:
-    """The run date encoded in a batch id."""
-    return dt.datetime.strptime(batch_id[:8], "%Y%m%d").date()
+def ntz_literal(value: dt.datetime) -> Column:
+    """A stamp without zone as a literal.
+
+    ``F.lit`` of a datetime would read it in the zone of the driver's clock.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def run_date_column(batch_id: Column) -> Column:

@@ -12,32 +12,37 @@ from pyspark.sql import functions as F
 from tidemark import schema as S
 
 # Accepted shapes of trimmed landed text.
-INTEGER_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+(\.0*)?\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
+
+
+def stripped(c: Column) -> Column:
+    """Text without white space at either end, tabs and line ends included."""
+    return F.regexp_replace(c, r"\A\s+|\s+\z", "")
 
 
 def is_blank(c: Column) -> Column:
     """True for null or white-space-only text."""
-    return c.isNull() | (F.trim(c) == F.lit(""))
+    return c.isNull() | (stripped(c) == F.lit(""))
 
 
 def parse_bigint(c: Column) -> Column:
     """Signed digits, optionally followed by a point and zeros, within bigint range."""
-    t = F.trim(c)
+    t = stripped(c)
     digits = F.regexp_extract(t, r"^([+-]?[0-9]+)", 1)
     return F.when(t.rlike(INTEGER_PATTERN), digits.try_cast("bigint"))
 
 
 def parse_double(c: Column) -> Column:
     """A decimal number with optional sign and exponent."""
-    t = F.trim(c)
+    t = stripped(c)
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
 def parse_timestamp(c: Column) -> Column:
     """'yyyy-MM-dd HH:mm:ss' with an optional 1-6 digit fraction, no zone."""
-    t = F.trim(c)
+    t = stripped(c)
     return F.when(t.rlike(TIMESTAMP_PATTERN), t.try_cast("timestamp_ntz"))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import schema as S
+from tidemark.functions.clock import ntz_literal
 
 # Largest per-unit lookup that is broadcast; beyond it the join shuffles.
 BROADCAST_UNIT_LIMIT = 100_000
@@ -56,8 +57,8 @@ def select_newer(df: DataFrame, before: list[tuple[str, dt.datetime]],
     spark = df.sparkSession
     if len(before) == 1:
         u, wm = before[0]
-        return df.where((F.col(unit) == F.lit(u)) & (F.col(stamp) > F.lit(wm).cast("timestamp_ntz")))
+        return df.where((F.col(unit) == F.lit(u)) & (F.col(stamp) > ntz_literal(wm)))
     lower = min(wm for _, wm in before)
-    pruned = df.where(F.col(stamp) > F.lit(lower).cast("timestamp_ntz"))
+    pruned = df.where(F.col(stamp) > ntz_literal(lower))
     return (pruned.join(unit_frame(spark, before, unit), unit)
                   .where(F.col(stamp) > F.col("_wm")).drop("_wm"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import schema as S
+from tidemark.functions.clock import ntz_literal
 
 
 def lookup_watermarks(control: DataFrame, names: list[str],
@@ -25,7 +26,7 @@ def lookup_watermarks(control: DataFrame, names: list[str],
                      .agg(F.max("last_load_timestamp").alias("_stored")))
     return (wanted.join(stored, "table_name", "left")
                   .select("table_name",
-                          F.coalesce("_stored", F.lit(floor)).cast("timestamp_ntz")
+                          F.coalesce("_stored", ntz_literal(floor))
                            .alias("watermark")))
 
 
@@ -40,7 +41,7 @@ def watermark_of(control: DataFrame, name: str,
 def newer_than(df: DataFrame, stamp: Column | str, watermark: dt.datetime) -> DataFrame:
     """Rows stamped strictly after the watermark; equal and null stamps are dropped."""
     col = F.col(stamp) if isinstance(stamp, str) else stamp
-    return df.where(col > F.lit(watermark).cast("timestamp_ntz"))
+    return df.where(col > ntz_literal(watermark))
 
 
 def delete_where(df: DataFrame, predicate: Column) -> DataFrame:

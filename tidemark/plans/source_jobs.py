@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark import schema as S
+from tidemark.functions.clock import ntz_literal
 from tidemark.functions.clock import batch_id_for
 from tidemark.functions.conform import landed_stamp
 from tidemark.operators.keys import assign_keys
@@ -227,11 +228,11 @@ def watermark_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSet(spark, tables_dir)
     newest = t.churn_landing.select(landed_stamp().alias("s")).agg(F.max("s")).first()[0]
     marks = lookup_watermarks(t.control_table, S.LOAD_TARGETS)
-    lag = (F.unix_micros(F.lit(newest).cast("timestamp"))
+    lag = (F.unix_micros(ntz_literal(newest).cast("timestamp"))
            - F.unix_micros(F.col("watermark").cast("timestamp")))
     return marks.select(
         "table_name", "watermark",
-        F.lit(newest).cast("timestamp_ntz").alias("newest_landed"),
+        ntz_literal(newest).alias("newest_landed"),
         F.greatest(F.floor(lag / 1_000_000), F.lit(0)).cast("bigint").alias("lag_seconds"))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import schema as S
+from tidemark.functions.clock import ntz_literal
 from tidemark.functions.conform import conform, landed_stamp
 from tidemark.functions.nullsafe import all_equal, any_differs
 from tidemark.operators.facts import star_join
@@ -47,7 +48,7 @@ def filter_newer_than_watermark(spark: SparkSession, tables_dir: str) -> DataFra
     t = TableSet(spark, tables_dir)
     wm = watermark_of(t.control_table, S.STAGING_TARGET)
     landing = t.churn_landing
-    return landing.where(landed_stamp() > F.lit(wm).cast("timestamp_ntz")).select(*landing.columns)
+    return landing.where(landed_stamp() > ntz_literal(wm)).select(*landing.columns)
 
 
 def latest_row_per_customer(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ Layout under one root folder (any Hadoop path shared by the cluster):
 * ``dim_customer/v=<run>`` and ``control_table/v=<run>_<step>``: whole-table versions.
   Type-2 updates and watermark changes rewrite these small-to-medium tables into a new
   folder, never over the input being read; the newest complete folder is current.
-* ``_runs/<run>``: the batches of each run and a completion marker.
+* ``_runs/<run>``: the landed row count of each new batch, the batches that each table
+  has to load, and a marker once the run is complete or has ended early as asked.
 
 Tables loaded before the warehouse existed are read in place as the base state.
 
@@ -17,7 +18,9 @@ A run loads an ordered list of batches. Steps go in order: staging, location,
 service, customer, fact; each writes its table and then its watermark, as a new
 control version. The control version of a step marks it done, so a run stopped after
 any write resumes at the first step without its watermark, and a completed batch is
-never loaded again.
+never loaded again. Resuming while rows are still to be staged needs the same landed
+rows: the run stops with an error if some are missing. A run that ended early, after
+staging for example, hands the batches its later tables lack to the next run.
 """
 
 from __future__ import annotations
@@ -69,6 +72,7 @@ STEPS = [
     ("dim_customer", S.CUSTOMER_TARGET, 7),
     ("fact_churn", S.FACT_TARGET, 9),
 ]
+STEP_OF = {table: step for table, _, step in STEPS}
 
 
 @dataclass
@@ -80,9 +84,19 @@ class RunReport:
     steps_done: list[str] = field(default_factory=list)
     null_customer_rows: int = 0
     unresolved_fact_rows: int = 0
+    late_batches: list[str] = field(default_factory=list)   # never loaded, but older than loaded ones
     seconds: dict[str, float] = field(default_factory=dict)
 
 
+def _row_counts(landing: DataFrame) -> dict[str, int]:
+    """Landed rows per batch (one aggregated row per batch)."""
+    return {r[UNIT]: r["count"] for r in landing.groupBy(UNIT).count().collect()}
+
+
+def _position(table: str) -> int:
+    return [name for name, *_ in STEPS].index(table)
+
+
 class Warehouse:
     """Stored warehouse state under ``root``, over optional base tables read in place."""
 
@@ -196,13 +210,26 @@ class Warehouse:
         self._write_control(upsert_watermark(self.control(), target, value), version)
 
     # ------------------------------------------------------------------- runs
+    def _marked(self, run: str, marker: str) -> bool:
+        return self._exists(self._p("_runs", run, marker))
+
+    def _step_done(self, run: str, step: int) -> bool:
+        return self._exists(self._p("control_table", f"v={run}_{step + 1:02d}", "_SUCCESS"))
+
+    def _new_batches(self, run: str) -> dict[str, int]:
+        """The batches a run took in, with their landed row counts."""
+        lines = self._read_text(self._p("_runs", run, "batches")).split()
+        return {b: int(n) for b, n in (line.split(":") for line in lines)}
+
+    def _table_batches(self, run: str, table: str) -> list[str]:
+        """The batches that a run loads into one table."""
+        return self._read_text(self._p("_runs", run, f"{table}.batches")).split()
+
     def completed_batches(self) -> list[str]:
-        """Batches of every completed run, ascending."""
-        done = []
-        for run in self._children(self._p("_runs")):
-            if self._exists(self._p("_runs", run, "_COMPLETE")):
-                done.extend(self._read_text(self._p("_runs", run, "batches")).split())
-        return sorted(done)
+        """Batches taken in by runs that are complete or ended as asked, ascending."""
+        runs = self._children(self._p("_runs"))
+        return sorted(b for run in runs if self._marked(run, "_COMPLETE") or self._marked(run, "_ENDED_EARLY")
+                      for b in self._new_batches(run))
 
     def last_completed_batch(self) -> str:
         done = self.completed_batches()
@@ -215,7 +242,7 @@ class Warehouse:
         that one value instead of scanning a table that grows with every load.
         """
         for run in reversed(self._children(self._p("_runs"))):
-            if run in units or not self._exists(self._p("_runs", run, "_COMPLETE")):
+            if run in units or not self._step_done(run, STEP_OF[name]):
                 continue
             marker = self._p("_runs", run, f"{name}.max_key")
             if self._exists(marker):
@@ -226,11 +253,22 @@ class Warehouse:
         top = self.appended(name, only=units).agg(F.max(key)).first()[0]
         self._write_text(self._p("_runs", run_id, f"{name}.max_key"), str(top if top is not None else start))
 
-    def unfinished_run(self) -> tuple[str, list[str]] | None:
-        for run in self._children(self._p("_runs")):
-            if not self._exists(self._p("_runs", run, "_COMPLETE")):
-                return run, self._read_text(self._p("_runs", run, "batches")).split()
-        return None
+    def _start_run(self, counts: dict[str, int], before: str | None) -> str:
+        """Record a run over new batches and those that tables still lack from ``before``."""
+        run = max(counts)
+        for table, _, step in STEPS:
+            left = [] if before is None or self._step_done(before, step) else self._table_batches(before, table)
+            self._write_text(self._p("_runs", run, f"{table}.batches"), "\n".join(sorted({*left, *counts})))
+        self._write_text(self._p("_runs", run, "batches"), "\n".join(f"{b}:{n}" for b, n in sorted(counts.items())))
+        return run
+
+    def _require_rows(self, run: str, landing: DataFrame) -> None:
+        """Refuse to resume staging with fewer rows than the run began with."""
+        expected = self._new_batches(run)
+        given = _row_counts(landing.where(F.col(UNIT).isin(list(expected))))
+        short = [b for b, n in expected.items() if given.get(b, 0) < n]
+        if short:
+            raise ValueError(f"run {run} is unfinished; the given rows lack some of its batches: {', '.join(short)}")
 
     def run(self, landing: DataFrame, batch_ids: list[str] | None = None,
             run_date: dt.date | None = None, until: str = "fact_churn",
@@ -238,12 +276,15 @@ class Warehouse:
             prejoined: bool = False) -> RunReport:
         """Load landed batches in ascending order as one restartable run.
 
-        ``landing`` holds landed text rows with ``batch_id``. Batches already loaded
-        by a completed run are skipped; an unfinished run is resumed first. The run
+        ``landing`` holds landed text rows with ``batch_id``. An unfinished run is resumed
+        first, then new batches are loaded; those of completed runs are skipped. Batches
+        that were never loaded but are older than loaded ones cannot be loaded in order
+        and are reported as ``late_batches``. The run
         date of each batch is ``run_date`` if given, else the date in its batch id.
         ``as_one_batch`` loads all given rows as the single batch of that id (invalid
         rows keep their landed batch id in the quarantine). ``until`` ends the run
-        after that table's step; ``stop_after`` stops after that many writes, as a
+        after that table's step, and the next run takes its batches on from there;
+        ``stop_after`` stops after that many writes, as a
         crash would. ``prejoined`` also writes ``staging_fact_churn``: each fact with
         its customer id.
         """
@@ -253,44 +294,56 @@ class Warehouse:
             landing = landing.withColumn(UNIT, F.lit(as_one_batch))
             batch_ids = [as_one_batch]
         self._prejoined = prejoined
-        pending = self.unfinished_run()
-        if pending is not None:
-            run_id, units = pending
-        else:
-            if batch_ids is None:
-                batch_ids = [r[0] for r in landing.select(UNIT).distinct().collect()]
-            last = self.last_completed_batch()
-            units = sorted(b for b in set(batch_ids) if b > last)
-            if not units:
-                return RunReport(run_id=None, skipped=True)
-            run_id = units[-1]
-            self._write_text(self._p("_runs", run_id, "batches"), "\n".join(units))
-        report = RunReport(run_id=run_id, batch_ids=units)
-        writes = 0
+        report = RunReport(run_id=None)
+        runs = [r for r in self._children(self._p("_runs")) if self._marked(r, "batches")]
+        latest = runs[-1] if runs and not self._marked(runs[-1], "_COMPLETE") else None
+        if latest and not self._marked(latest, "_ENDED_EARLY"):
+            if not self._step_done(latest, STEP_OF["staging"]):
+                self._require_rows(latest, landing)
+            stop_after = self._carry(latest, landing, run_date, until, stop_after, report)
+            if stop_after == 0:
+                return report
+            latest = None if self._marked(latest, "_COMPLETE") else latest
+
+        counts = _row_counts(landing if batch_ids is None else landing.where(F.col(UNIT).isin(batch_ids)))
+        counts = {b: counts.get(b, 0) for b in batch_ids or counts}
+        done = self.completed_batches()
+        last = done[-1] if done else BASE_BATCH
+        report.late_batches = sorted(set(counts) - set(done) - {b for b in counts if b > last})
+        counts = {b: n for b, n in counts.items() if b > last}
+        if counts:
+            latest = self._start_run(counts, latest)
+        behind = latest and any(not self._step_done(latest, step) for _, _, step in STEPS[:_position(until) + 1])
+        if behind:
+            self._carry(latest, landing, run_date, until, stop_after, report)
+        report.skipped = report.run_id is None
+        return report
+
+    def _carry(self, run_id: str, landing: DataFrame, run_date: dt.date | None, until: str,
+               stop_after: int | None, report: RunReport) -> int | None:
+        """Take a run through its missing steps; returns the writes left before a stop."""
+        report.run_id = run_id
+        report.batch_ids = sorted({*report.batch_ids, *self._table_batches(run_id, until)})
         runners = {"staging": self._load_staging, "dim_location": self._load_location,
                    "dim_service": self._load_service, "dim_customer": self._load_customer,
                    "fact_churn": self._load_fact}
-        for table, target, step in STEPS:
-            wm_version = f"{run_id}_{step + 1:02d}"
-            if wm_version not in self._versions("control_table"):
-                started = time.time()
+        for table, target, step in STEPS[:_position(until) + 1]:
+            if not self._step_done(run_id, step):
+                started, units = time.time(), self._table_batches(run_id, table)
                 new_wm = runners[table](landing, run_id, units, target, run_date, report)
                 report.seconds[table] = round(time.time() - started, 3)
-                writes += 1
-                if stop_after is not None and writes >= stop_after:
-                    return report
+                if stop_after is not None and (stop_after := stop_after - 1) == 0:
+                    return 0
                 control = self.control()
                 if new_wm is not None:
                     control = upsert_watermark(control, target, new_wm)
-                self._write_control(control, wm_version)
-                writes += 1
-                if stop_after is not None and writes >= stop_after:
-                    return report
+                self._write_control(control, f"{run_id}_{step + 1:02d}")
+                if stop_after is not None and (stop_after := stop_after - 1) == 0:
+                    return 0
             report.steps_done.append(table)
-            if table == until:
-                break
-        self._write_text(self._p("_runs", run_id, "_COMPLETE"), "")
-        return report
+        marker = "_COMPLETE" if until == STEPS[-1][0] else "_ENDED_EARLY"
+        self._write_text(self._p("_runs", run_id, marker), "")
+        return stop_after
 
     # ------------------------------------------------------------------ steps
     def _run_staged(self, units: list[str]) -> DataFrame:
@@ -342,7 +395,7 @@ class Warehouse:
     def _load_customer(self, landing, run_id, units, target, run_date, report):
         selected, new_wm = self._selected(target, units)
         report.null_customer_rows = selected.where(F.col("customerid").isNull()).count()
-        before = self.customers(before=run_id)
+        before = self.customers(before=units[0])
         after, _, _ = scd2_load(before, selected.where(F.col("customerid").isNotNull()),
                                 run_date, UNIT)
         after.write.mode("overwrite").parquet(self._p("dim_customer", f"v={run_id}"))
@@ -352,7 +405,7 @@ class Warehouse:
         """Fact rows of a run with keys resolved, before churn keys are assigned."""
         selected, new_wm = self._selected(target, units)
         rows = selected.where(F.col("customerid").isNotNull())
-        before = self.customers(before=run_id)
+        before = self.customers(before=units[0])
         opened = self.customers().where(F.col(UNIT).isin(units))
         customer_keys = customer_key_at_unit(rows, before, opened)
         loc = member_key_lookup(self.appended("dim_location", exclude=units),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import schema as S
+from tidemark.functions.clock import ntz_literal
 
 
 def read_jdbc_source(spark: SparkSession, url: str, table: str, properties: dict[str, str],
@@ -48,15 +49,15 @@ def extract_changed(source: DataFrame, cursor: dt.datetime | None,
     """
     out = source
     if cursor is not None:
-        out = out.where(F.col(S.STAMP) > F.lit(cursor).cast("timestamp_ntz"))
+        out = out.where(F.col(S.STAMP) > ntz_literal(cursor))
     if upper is not None:
-        out = out.where(F.col(S.STAMP) <= F.lit(upper).cast("timestamp_ntz"))
+        out = out.where(F.col(S.STAMP) <= ntz_literal(upper))
     return out
 
 
 def stamp_rows(df: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Give every row of a batch the same modification stamp."""
-    return df.withColumn(S.STAMP, F.lit(run_ts).cast("timestamp_ntz"))
+    return df.withColumn(S.STAMP, ntz_literal(run_ts))
 
 
 class SourceTable:
