@@ -12,9 +12,10 @@ the merges would leave apart from the piece before it.
 
 from __future__ import annotations
 
+import math
 import os
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.texts import map_texts
 
 MARK = "▁"
-CACHED_WORDS = 1_200_000
+CACHED_WORDS = 800_000
 MARKED_WORDS = regex.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 
 
@@ -39,9 +40,6 @@ class PieceModel:
         plain = [i for i in range(count) if not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i))]
         self.ids = {model.id_to_piece(i): i for i in plain}
         self.scores = {model.id_to_piece(i): model.get_score(i) for i in plain}
-        # Pieces that merging their own characters gives; no segmentation holds others.
-        self.reachable = {p for p in self.ids if MARK * 2 not in p and self.merged(p) == [p]}
-        self.longest = max(map(len, self.reachable))
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.spelled = [b""] * count
         for piece, i in self.ids.items():
@@ -49,12 +47,25 @@ class PieceModel:
         for b, i in enumerate(self.byte_ids):
             self.spelled[i] = bytes([b])
         self.words: dict[str, bytes] = {}
-        self.apart: dict[tuple[str, str], bool] = {}
 
-    def merged(self, word: str) -> list[str]:
-        """Segmentation by merging: best-scored pair first, the leftmost of equals."""
+    @cached_property
+    def made_of(self) -> dict[str, tuple[str, str]]:
+        """For each piece that merging its own characters gives: the last two parts merged."""
+        ends = ((p, self.merged(p, 2)) for p in self.ids if len(p) > 1 and MARK * 2 not in p)
+        return {p: (parts[0], parts[1]) for p, parts in ends if len(parts) == 2}
+
+    @cached_property
+    def neighbours(self) -> set[str]:
+        """Pairs of characters that stand together in some piece."""
+        return {p[i:i + 2] for p in self.ids for i in range(len(p) - 1)}
+
+    def merged(self, word: str, least: int = 1) -> list[str]:
+        """Segmentation by merging: best-scored pair first, the leftmost of equals.
+
+        Merging stops at ``least`` parts.
+        """
         parts = list(word)
-        while True:
+        while len(parts) > least:
             best, at = None, -1
             for i in range(len(parts) - 1):
                 score = self.scores.get(parts[i] + parts[i + 1])
@@ -63,18 +74,32 @@ class PieceModel:
             if best is None:
                 return parts
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        return parts
 
     def _stay_apart(self, left: str, right: str) -> bool:
-        known = self.apart.get((left, right))
-        if known is None:
-            if len(self.apart) >= CACHED_WORDS:
-                self.apart.clear()
-            known = self.apart[left, right] = self.merged(left + right) == [left, right]
-        return known
-
-    def segment(self, words: list[str]) -> Iterator[tuple[str, list[str]]]:
+        """Whether merging ``left + right`` gives just these two pieces.
+
+        Follows the merges back in time from the two pieces. The parts at the seam must
+        not form a piece that would have been merged before the one undone last.
+        """
+        scores, made_of, undone = self.scores, self.made_of, -math.inf
+        or_equal = False                # of equal scores, the pair further left merges first
+        while True:
+            joint = scores.get(left + right)
+            if joint is not None and (joint > undone or (or_equal and joint == undone)):
+                return False
+            left_parts, right_parts = made_of.get(left), made_of.get(right)
+            if left_parts and (not right_parts or scores[left] < scores[right]):
+                undone, or_equal, left = scores[left], False, left_parts[1]
+            elif right_parts:
+                undone, or_equal, right = scores[right], True, right_parts[0]
+            else:
+                return True
+
+    def segment(self, words: Iterable[str]) -> Iterator[tuple[str, list[str]]]:
         """Each marked word with its pieces, in sorted order."""
-        reachable = self.reachable
+        made_of = self.made_of
+        longest = max(map(len, made_of))
         before, last = "", [""]         # last[i]: last piece of the first i characters
         for word in sorted(words):
             if word.startswith(MARK * 2):
@@ -83,9 +108,9 @@ class PieceModel:
             shared = min(len(os.path.commonprefix([before, word])), len(last) - 1)
             del last[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - self.longest), end):
+                for start in range(max(0, end - longest), end):
                     piece = word[start:end]
-                    if ((piece in reachable or start == end - 1)
+                    if ((piece in made_of or start == end - 1)
                             and (start == 0 or self._stay_apart(last[start], piece))):
                         last.append(piece)
                         break
@@ -99,13 +124,24 @@ class PieceModel:
         known = self.ids.get(piece)
         return [known] if known is not None else [self.byte_ids[b] for b in piece.encode("utf-8", "replace")]
 
+    def _independent(self, word: str) -> list[str]:
+        """The word cut wherever no piece could reach over."""
+        if word.startswith(MARK * 2):
+            return [word]
+        cuts = [i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.neighbours]
+        return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
+
     def learn(self, words: set[str]) -> None:
         """Solve the words not met yet, all in one pass over their trie."""
         if len(self.words) + len(words) > CACHED_WORDS:
             self.words.clear()
-        for word, pieces in self.segment([w for w in words if w not in self.words]):
+        parts = {w: self._independent(w) for w in words if w not in self.words}
+        for part, pieces in self.segment({p for own in parts.values() for p in own if p not in self.words}):
             ids = [i for piece in pieces for i in self.piece_ids(piece)]
-            self.words[word] = np.array(ids, "<i4").tobytes()
+            self.words[part] = np.array(ids, "<i4").tobytes()
+        for word, own in parts.items():
+            if len(own) > 1:
+                self.words[word] = b"".join([self.words[p] for p in own])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text; a space is put before it, as in training."""
