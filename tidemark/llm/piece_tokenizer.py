@@ -16,6 +16,7 @@ import math
 import os
 from collections.abc import Iterable, Iterator
 from functools import cached_property, lru_cache
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from tidemark.llm.texts import map_texts
 
 MARK = "▁"
 CACHED_WORDS = 800_000
+CACHED_SEAMS = 400_000
 MARKED_WORDS = regex.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 
 
@@ -46,7 +48,9 @@ class PieceModel:
             self.spelled[i] = piece.replace(MARK, " ").encode()
         for b, i in enumerate(self.byte_ids):
             self.spelled[i] = bytes([b])
+        self.packed = {piece: np.array([i], "<i4").tobytes() for piece, i in self.ids.items()}
         self.words: dict[str, bytes] = {}
+        self.seams: dict[tuple[str, str], bool] = {}
 
     @cached_property
     def made_of(self) -> dict[str, tuple[str, str]]:
@@ -54,6 +58,14 @@ class PieceModel:
         ends = ((p, self.merged(p, 2)) for p in self.ids if len(p) > 1 and MARK * 2 not in p)
         return {p: (parts[0], parts[1]) for p, parts in ends if len(parts) == 2}
 
+    @cached_property
+    def reach(self) -> dict[str, int]:
+        """Length of the longest piece by the last three characters of pieces."""
+        found: dict[str, int] = {}
+        for piece in self.made_of:
+            found[piece[-3:]] = max(found.get(piece[-3:], 0), len(piece))
+        return found
+
     @cached_property
     def neighbours(self) -> set[str]:
         """Pairs of characters that stand together in some piece."""
@@ -98,8 +110,7 @@ class PieceModel:
 
     def segment(self, words: Iterable[str]) -> Iterator[tuple[str, list[str]]]:
         """Each marked word with its pieces, in sorted order."""
-        made_of = self.made_of
-        longest = max(map(len, made_of))
+        made_of, reach, seams = self.made_of, self.reach, self.seams
         before, last = "", [""]         # last[i]: last piece of the first i characters
         for word in sorted(words):
             if word.startswith(MARK * 2):
@@ -108,37 +119,46 @@ class PieceModel:
             shared = min(len(os.path.commonprefix([before, word])), len(last) - 1)
             del last[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - longest), end):
+                length = min(end, reach.get(word[max(0, end - 3):end], 2))
+                for start in range(end - length, end):
                     piece = word[start:end]
-                    if ((piece in made_of or start == end - 1)
-                            and (start == 0 or self._stay_apart(last[start], piece))):
-                        last.append(piece)
-                        break
+                    if piece in made_of or start == end - 1:
+                        seam = last[start], piece
+                        apart = start == 0 or seams.get(seam)
+                        if apart is None:
+                            apart = seams[seam] = self._stay_apart(*seam)
+                        if apart:
+                            last.append(piece)
+                            break
             before, pieces, end = word, [], len(word)
             while end:
                 pieces.append(last[end])
                 end -= len(last[end])
             yield word, pieces[::-1]
 
-    def piece_ids(self, piece: str) -> list[int]:
-        known = self.ids.get(piece)
-        return [known] if known is not None else [self.byte_ids[b] for b in piece.encode("utf-8", "replace")]
+    def packed_ids(self, piece: str) -> bytes:
+        """The ids of a piece, or of its bytes if the model lacks it, as 32-bit integers."""
+        if piece not in self.packed:
+            return np.array([self.byte_ids[b] for b in piece.encode("utf-8", "replace")], "<i4").tobytes()
+        return self.packed[piece]
 
-    def _independent(self, word: str) -> list[str]:
+    def _independent(self, word: str) -> tuple[str, ...]:
         """The word cut wherever no piece could reach over."""
         if word.startswith(MARK * 2):
-            return [word]
-        cuts = [i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.neighbours]
-        return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
+            return (word,)
+        neighbours = self.neighbours
+        cuts = [i for i, pair in enumerate(map(add, word, word[1:]), 1) if pair not in neighbours]
+        return tuple([word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]) if cuts else (word,)
 
     def learn(self, words: set[str]) -> None:
         """Solve the words not met yet, all in one pass over their trie."""
         if len(self.words) + len(words) > CACHED_WORDS:
             self.words.clear()
+        if len(self.seams) > CACHED_SEAMS:
+            self.seams.clear()
         parts = {w: self._independent(w) for w in words if w not in self.words}
         for part, pieces in self.segment({p for own in parts.values() for p in own if p not in self.words}):
-            ids = [i for piece in pieces for i in self.piece_ids(piece)]
-            self.words[part] = np.array(ids, "<i4").tobytes()
+            self.words[part] = b"".join(map(self.packed_ids, pieces))
         for word, own in parts.items():
             if len(own) > 1:
                 self.words[word] = b"".join([self.words[p] for p in own])
@@ -152,9 +172,9 @@ class PieceModel:
         self.learn({w for chain in chains for w in chain})
         return [np.frombuffer(b"".join([self.words[w] for w in chain]), "<i4") for chain in chains]
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Iterable[int]) -> str:
         """The text of ids, without the space put before it."""
-        data = b"".join([self.spelled[i] for i in ids])
+        data = b"".join(map(self.spelled.__getitem__, ids))
         return data.removeprefix(b" ").decode("utf-8", "replace")
 
 
@@ -190,7 +210,8 @@ def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = _model(shared.value).decode
         for batch in batches:
-            texts = pa.array([None if i.as_py() is None else decode(i.as_py()) for i in batch.column(1)], pa.string())
+            texts = pa.array([decode(ids.values.to_numpy().tolist()) if ids.is_valid else None
+                              for ids in batch.column(1)], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], ["doc_id", "ids", "text"])
 
     return (encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
