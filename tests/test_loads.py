@@ -27,7 +27,9 @@ def new_root() -> str:
 
 
 def snapshot(wh: Warehouse) -> dict:
-    return {t: normalise([tuple(r) for r in wh.table(t).collect()]) for t in TABLES}
+    keys = [r[0] for r in wh.table("fact_churn").select("churn_key").collect()]
+    assert len(set(keys)) == len(keys)
+    return {t: normalise([tuple(r) for r in wh.table(t).drop("churn_key").collect()]) for t in TABLES}
 
 
 def test_golden_scenario(spark):

@@ -69,22 +69,12 @@ def _typed(name: str) -> bool:
     return name in S.BIGINT_COLUMNS or name in S.DOUBLE_COLUMNS or name in S.TIMESTAMP_COLUMNS
 
 
-def invalid_columns_of(landing: DataFrame) -> Column:
-    """Staging names of the landed values that do not convert, in staging order."""
-    problems = []
-    for landed, staged in S.LANDING_TO_STAGING:
-        if _typed(staged):
-            raw = F.col(f"`{landed}`")
-            problems.append(F.when(~is_blank(raw) & parse_as(staged, raw).isNull(), F.lit(staged)))
-    return F.array_compact(F.array(*problems))
-
-
-def conform(landing: DataFrame, keep_batch: bool = True) -> DataFrame:
+def conform(landing: DataFrame, keep_batch: bool = True, keep_stamp: bool = False) -> DataFrame:
     """Rename and convert landed rows; ``invalid_columns`` names unconvertible values.
 
     Text columns keep the landed text exactly. In typed columns, null or blank text
     becomes null and is valid; any other text that does not convert becomes null and
-    is reported, in staging order.
+    is reported, in staging order. ``keep_stamp`` adds the stamp as landed.
     """
     renamed = rename_landing(landing, keep_batch=keep_batch)
     typed, problems = [], []
@@ -97,6 +87,8 @@ def conform(landing: DataFrame, keep_batch: bool = True) -> DataFrame:
         else:
             typed.append(raw)
     out = typed + ([F.col(S.BATCH_ID)] if keep_batch else [])
+    if keep_stamp:
+        out.append(F.col(S.STAMP).alias(S.LANDED_STAMP))
     out.append(F.array_compact(F.array(*problems)).alias("invalid_columns"))
     return renamed.select(*out)
 

@@ -26,8 +26,12 @@ def new_members(rows: DataFrame, existing: DataFrame, cols: list[str], key: str,
     """
     members = distinct_members(rows, cols, unit)
     if dedupe == "table":
-        current = existing.select(*cols).distinct()
-        members = members.join(current, all_equal(members, current, cols), "left_anti")
+        # Only the few existing members that are offered again go into the anti-join.
+        offered = members.select(*[F.col(c).alias(f"_o_{c}") for c in cols])
+        known = existing.select(*[F.col(c).alias(f"_k_{c}") for c in cols])
+        known = known.join(offered, all_equal(known, offered, [f"_k_{c}" for c in cols],
+                                              [f"_o_{c}" for c in cols]), "left_semi")
+        members = members.join(known, all_equal(members, known, cols, [f"_k_{c}" for c in cols]), "left_anti")
     if start is None:
         start = max_key(existing, key)
     return assign_keys(members, key, [unit, *cols], start=start)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tidemark import schema as S
 from tidemark.functions.conform import to_int_or_null
 from tidemark.operators.dimensions import resolve_member_key
-from tidemark.operators.keys import assign_keys
 
 
 def customer_key_at_unit(rows: DataFrame, dim_before: DataFrame, opened: DataFrame,
@@ -45,9 +44,13 @@ def fact_rows(rows: DataFrame, customer_keys: DataFrame, location_lookup: DataFr
 
 
 def keyed_facts(resolved: DataFrame, start: int, unit: str = S.BATCH_ID) -> DataFrame:
-    """Assign churn keys above ``start`` in (unit, staged row) order and narrow measures."""
-    order = [unit, *S.STAGING_COLUMNS]
-    keyed = assign_keys(resolved, "churn_key", order, start=start)
+    """Assign distinct churn keys above ``start`` and narrow measures.
+
+    Keys have gaps, which spares facts the sort that dense keys need. Rows are gathered
+    by unit first, so the keys are made by the tasks that write them.
+    """
+    keyed = (resolved.hint("rebalance", unit)
+                     .withColumn("churn_key", F.monotonically_increasing_id() + F.lit(start + 1)))
     return keyed.select(
         "churn_key", "customer_key", "location_key", "service_key", "churn_label",
         to_int_or_null(F.col("churn_value")).alias("churn_value"),

@@ -31,11 +31,10 @@ RUN_BATCH = batch_id_for(RUN_TS)
 WAREHOUSE_TABLES = ["dim_location", "dim_service", "dim_customer", "fact_churn", "control_table"]
 
 
-def open_warehouse(spark: SparkSession, tables_dir: str, label: str,
-                   with_state: bool = True) -> tuple[Warehouse, TableSet]:
-    """A new warehouse folder whose base state is the given tables (or empty)."""
+def open_warehouse(spark: SparkSession, tables_dir: str, label: str) -> tuple[Warehouse, TableSet]:
+    """A new warehouse folder whose base state is the given tables."""
     t = TableSet(spark, tables_dir)
-    base = {name: getattr(t, name) for name in WAREHOUSE_TABLES} if with_state else {}
+    base = {name: getattr(t, name) for name in WAREHOUSE_TABLES}
     return Warehouse(spark, new_workspace(spark, label), base), t
 
 
@@ -83,8 +82,8 @@ def full_refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Returns the pre-joined staging-to-key table: each fact with its customer id.
     """
-    wh, t = open_warehouse(spark, tables_dir, "refresh", with_state=False)
-    wh.run(t.churn_landing, as_one_batch=RUN_BATCH, run_date=RUN_DATE, prejoined=True)
+    wh, t = open_warehouse(spark, tables_dir, "refresh")
+    wh.refresh(t.churn_landing, RUN_DATE, RUN_BATCH, prejoined=True)
     return wh.prejoined_table()
 
 

@@ -41,34 +41,32 @@ def training_rows(rows: DataFrame) -> DataFrame:
 
 
 def churn_pipeline(seed: int = 7) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     imputer = Imputer(inputCols=NUMERIC, outputCols=[f"{c}_num" for c in NUMERIC])
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + [f"{c}_num" for c in NUMERIC],
                                 outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(maxIter=50, regParam=0.01, elasticNetParam=0.0, standardization=True)
-    return Pipeline(stages=[*indexers, encoder, imputer, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, imputer, assembler, lr])
 
 
 def train_and_score(rows: DataFrame) -> tuple[DataFrame, float]:
     """Fit on the training customers; return per-customer probabilities and holdout AUC."""
-    labelled = training_rows(rows).withColumn("_holdout", holdout_flag())
+    labelled = training_rows(rows).withColumn("_holdout", holdout_flag()).persist()
     model = churn_pipeline().fit(labelled.where(~F.col("_holdout")))
     held = model.transform(labelled.where(F.col("_holdout")))
     auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(held)
-    latest = (rows.where(F.col("customerid").isNotNull())
-                  .groupBy("customerid")
-                  .agg(F.max(F.struct(S.STAMP, *[F.col(c) for c in rows.columns if c not in ("customerid", S.STAMP)]))
-                       .alias("_r"))
-                  .select("customerid", "_r.*")
-                  .withColumns({c: F.col(c).cast("double") for c in NUMERIC}))
+    labelled.unpersist()
+    others = [c for c in labelled.columns if c not in ("customerid", S.STAMP)]
+    latest = (labelled.groupBy("customerid").agg(F.max(F.struct(S.STAMP, *others)).alias("_r"))
+                      .select("customerid", "_r.*"))
     scored = model.transform(latest).select(
         "customerid", vector_to_array("probability")[1].alias("churn_probability"))
     return scored, auc
 
 
 def predict_churn_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Churn probability of each staged customer's latest state."""
+    """Churn probability of the latest state of each customer with a labelled observation."""
     scored, _ = train_and_score(staged(TableSet(spark, tables_dir)))
     return scored

@@ -9,6 +9,7 @@ are left open, approximate estimates and the trained model have no statement.
 from __future__ import annotations
 
 from tidemark import schema as S
+from tidemark.plans import trend_jobs
 
 # Lenient conversion of landed text, as in the staging rules.
 _INT_RE = r"^[+-]?[0-9]+(\.0*)?$"
@@ -310,4 +311,8 @@ ORACLE_SQL: dict[str, str] = {
     "catch_up_backlog": CATCH_UP_SQL,
     "reconcile_batch_counts": RECONCILE_SQL,
     "run_incremental_batches": INCREMENTAL_CONTROL_SQL,
+    "churn_by_tenure_band": STAGED_WITH + trend_jobs.CHURN_BY_TENURE_BAND,
+    "monthly_churn_trend": STAGED_WITH + trend_jobs.MONTHLY_CHURN_TREND,
+    "monthly_charge_drift": f"WITH {CONFORMED_CTE} {trend_jobs.MONTHLY_CHARGE_DRIFT}",
+    "audit_warehouse_against_source": trend_jobs.AUDIT_WAREHOUSE_AGAINST_SOURCE,
 }

@@ -14,16 +14,15 @@ from tidemark.functions.conform import landed_stamp
 from tidemark.operators.keys import assign_keys
 from tidemark.operators.quality import profile_columns, repeated_rows
 from tidemark.operators.units import unit_frame
-from tidemark.operators.watermark import delete_where, lookup_watermarks, upsert_watermark, watermark_of
+from tidemark.operators.watermark import delete_where, lookup_watermarks, upsert_watermark
 from tidemark.plans.load_jobs import RUN_BATCH, RUN_DATE, RUN_TS, open_warehouse
 from tidemark.session import new_workspace
 from tidemark.sources.landing import (inferred_types, land_csv, read_landing, register_landing_table,
                                       source_schema_with_batch)
-from tidemark.sources.source import SourceTable, extract_changed, extract_full, stamp_rows
+from tidemark.sources.source import SourceTable, extract_full, stamp_rows
 from tidemark.sources.tables import TableSet
 
 SOURCE_COLUMNS = [f.name for f in S.SOURCE_SCHEMA.fields]
-DEFAULT_CURSOR = dt.datetime(2024, 9, 30, 0, 0, 0)
 
 
 # ------------------------------------------------------------------ source
@@ -32,14 +31,6 @@ def extract_full_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract_full(TableSet(spark, tables_dir).churn_source)
 
 
-def extract_changed_rows(spark: SparkSession, tables_dir: str,
-                         cursor: dt.datetime = DEFAULT_CURSOR) -> DataFrame:
-    """Source rows modified strictly after the cursor, bounded by the stamp seen at start."""
-    source = TableSet(spark, tables_dir).churn_source
-    upper = source.agg(F.max(S.STAMP)).first()[0]
-    return extract_changed(source, cursor, upper)
-
-
 def preview_order(columns: list[str]) -> list:
     """Stamp first, then customer id by code point, then the remaining columns; nulls first."""
     rest = [c for c in columns if c not in (S.STAMP, "customerid")]
@@ -234,27 +225,3 @@ def watermark_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         "table_name", "watermark",
         ntz_literal(newest).alias("newest_landed"),
         F.greatest(F.floor(lag / 1_000_000), F.lit(0)).cast("bigint").alias("lag_seconds"))
-
-
-# ------------------------------------------------------- source to staging
-def source_to_staging_run(spark: SparkSession, tables_dir: str,
-                          run_ts: dt.datetime = RUN_TS) -> DataFrame:
-    """Extract changed source rows, land them as a CSV batch, then stage that batch.
-
-    The extract cursor advances only after the landing write, to the greatest
-    extracted stamp; staging then advances its own watermark.
-    """
-    t = TableSet(spark, tables_dir)
-    wh, _ = open_warehouse(spark, tables_dir, "daily")
-    cursor = watermark_of(wh.control(), S.EXTRACT_CURSOR)
-    upper = t.churn_source.agg(F.max(S.STAMP)).first()[0]
-    batch = extract_changed(t.churn_source, cursor, upper)
-    batch_id = batch_id_for(run_ts)
-    landing_root = wh.root + "/landing"
-    land_csv(batch, landing_root, batch_id)
-    top = batch.agg(F.max(S.STAMP)).first()[0]
-    if top is not None:
-        wh.record_watermark(S.EXTRACT_CURSOR, top, f"{batch_id}_00")
-    landed = read_landing(spark, landing_root).where(F.col(S.BATCH_ID) == batch_id)
-    wh.run(landed, batch_ids=[batch_id], until="staging")
-    return wh.appended("staging", only=[batch_id]).select(*S.STAGING_COLUMNS)

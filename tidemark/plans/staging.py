@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import schema as S
-from tidemark.functions.conform import conform, invalid_columns_of, parse_timestamp
+from tidemark.functions.conform import conform
 from tidemark.operators.units import select_newer, unit_maxima, watermarks_before
 from tidemark.sources.tables import spread
 
@@ -17,45 +17,31 @@ def valid_rows(conformed: DataFrame) -> DataFrame:
     return conformed.where(F.size("invalid_columns") == 0).drop("invalid_columns")
 
 
-def quarantine_rows(landing: DataFrame) -> DataFrame:
-    """Landed rows with at least one unconvertible value, identified by landed text."""
-    landing = spread(landing)
-    return (landing.select(S.BATCH_ID, "customerid", S.STAMP,
-                           invalid_columns_of(landing).alias("invalid_columns"))
-                   .where(F.size("invalid_columns") > 0))
+def quarantined(conformed: DataFrame) -> DataFrame:
+    """Rows with at least one unconvertible value, identified by landed text.
+
+    ``conformed`` must hold the landed stamp.
+    """
+    return (conformed.where(F.size("invalid_columns") > 0)
+                     .select(S.BATCH_ID, "customerid", F.col(S.LANDED_STAMP).alias(S.STAMP), "invalid_columns"))
 
 
 def staged_rows(landing: DataFrame, watermark: dt.datetime,
-                batch_ids: list[str] | None = None, cache: bool = False) -> DataFrame:
-    """Distinct valid conformed rows stamped after the staging watermark, with batch_id.
+                batch_ids: list[str] | None = None) -> DataFrame:
+    """Distinct valid conformed rows stamped after the staging watermark, with batch_id."""
+    return newer_rows(valid_rows(conform(spread(landing))), watermark, batch_ids)
+
 
-    With ``batch_ids`` the batches are staged in ascending order as separate loads:
-    each sees the watermark left by the batches before it. With ``cache`` the
-    conformed rows are kept for the two passes (per-batch maxima, then selection);
-    the caller releases them with ``release_cache``.
+def newer_rows(valid: DataFrame, watermark: dt.datetime, batch_ids: list[str] | None = None) -> DataFrame:
+    """Distinct rows stamped after the staging watermark.
+
+    The batches are staged in ascending order as separate loads: each sees the
+    watermark left by the batches before it.
     """
-    valid = valid_rows(conform(spread(landing)))
     if batch_ids is None:
         batch_ids = [r[0] for r in valid.select(S.BATCH_ID).distinct().collect()]
     if not batch_ids:
         return valid.limit(0)
-    if cache:
-        valid = valid.persist()
-        _CACHED.append(valid)
     maxima = unit_maxima(valid)
     before, _ = watermarks_before(batch_ids, maxima, watermark)
     return select_newer(valid, before).distinct()
-
-
-_CACHED: list[DataFrame] = []
-
-
-def release_cache() -> None:
-    """Unpersist the conformed rows kept by ``staged_rows(cache=True)``."""
-    while _CACHED:
-        _CACHED.pop().unpersist()
-
-
-def landed_stamps(landing: DataFrame) -> DataFrame:
-    """batch_id and converted stamp of every landed row (null when blank or invalid)."""
-    return landing.select(S.BATCH_ID, parse_timestamp(F.col(S.STAMP)).alias(S.STAMP))

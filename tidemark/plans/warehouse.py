@@ -6,11 +6,15 @@ Layout under one root folder (any Hadoop path shared by the cluster):
   append-only Parquet tables partitioned by ``batch_id``. A load overwrites only the
   partitions of its own batches, so repeating a load replaces its rows instead of
   adding them again.
-* ``dim_customer/v=<run>`` and ``control_table/v=<run>_<step>``: whole-table versions.
-  Type-2 updates and watermark changes rewrite these small-to-medium tables into a new
-  folder, never over the input being read; the newest complete folder is current.
+* ``dim_customer/v=<run>``: the current customer versions after a run, and those that the
+  run closed. The table is every run's closed versions with the newest current ones, so
+  closed history is never written again.
+* ``control_table/v=<run>_<step>``: whole versions of this small table; the newest
+  complete one is current.
 * ``_runs/<run>``: the landed row count of each new batch, the batches that each table
   has to load, and a marker once the run is complete or has ended early as asked.
+* ``_generations/<name>``: names the folder that a refresh built. The newest one holds all
+  of the tables above; those before it stay readable.
 
 Tables loaded before the warehouse existed are read in place as the base state.
 
@@ -27,6 +31,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +45,9 @@ from tidemark.operators.keys import max_key
 from tidemark.operators.scd2 import closed_column, scd2_load
 from tidemark.operators.units import select_newer, unit_maxima, watermarks_before
 from tidemark.operators.watermark import upsert_watermark, watermark_of
-from tidemark.plans.staging import quarantine_rows, release_cache, staged_rows
+from tidemark.functions.conform import conform
+from tidemark.plans.staging import newer_rows, quarantined, valid_rows
+from tidemark.sources.tables import spread
 
 BASE_BATCH = "00000000000000"
 UNIT = S.BATCH_ID
@@ -102,11 +109,17 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, base: dict[str, DataFrame] | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.home = self.root = root.rstrip("/")
         self.base = base or {}
+        self._backlog: list[str] | None = None      # batches that load as one, if any
         jvm = spark._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        if generations := self._children(f"{self.home}/_generations"):
+            self._switch_to(generations[-1])
+
+    def _switch_to(self, generation: str) -> None:
+        self.root, self.base = f"{self.home}/{generation}", {}
 
     # ------------------------------------------------------------------ files
     def _p(self, *parts: str) -> str:
@@ -181,13 +194,17 @@ class Warehouse:
         return self._base("control_table", S.CONTROL_SCHEMA).select("table_name", "last_load_timestamp")
 
     def customers(self, before: str | None = None) -> DataFrame:
-        """The newest customer-dimension version, with the batches that opened and closed rows."""
-        versions = [v for v in self._versions("dim_customer") if before is None or v < before]
-        if versions:
-            return self.spark.read.schema(CUSTOMER_STORED).parquet(self._p("dim_customer", f"v={versions[-1]}"))
-        base = self._base("dim_customer", S.CUSTOMER_SCHEMA).select(*S.CUSTOMER_COLUMNS)
-        return (base.withColumn(UNIT, F.lit(None).cast("string"))
+        """The customer dimension after the last run, with the batches that opened and closed rows."""
+        base = (self._base("dim_customer", S.CUSTOMER_SCHEMA).select(*S.CUSTOMER_COLUMNS)
+                    .withColumn(UNIT, F.lit(None).cast("string"))
                     .withColumn(CLOSED, F.lit(None).cast("string")))
+        versions = [v for v in self._versions("dim_customer") if before is None or v < before]
+        if not versions:
+            return base
+        stored = self.spark.read.schema(f"{CUSTOMER_STORED}, v string").parquet(self._p("dim_customer"))
+        newest = F.col("v") == versions[-1]
+        return (base.where(~F.coalesce("iscurrent", F.lit(False)))
+                    .unionByName(stored.where(F.col("v").isin(versions) & (newest | ~F.col("iscurrent"))).drop("v")))
 
     def table(self, name: str) -> DataFrame:
         """A warehouse table with its public columns."""
@@ -229,7 +246,16 @@ class Warehouse:
         """Batches taken in by runs that are complete or ended as asked, ascending."""
         runs = self._children(self._p("_runs"))
         return sorted(b for run in runs if self._marked(run, "_COMPLETE") or self._marked(run, "_ENDED_EARLY")
-                      for b in self._new_batches(run))
+                      for b in {*self._new_batches(run), *self._merged_batches(run)})
+
+    def _merged_batches(self, run: str) -> list[str]:
+        """The landed batches that a refresh loaded as one."""
+        return self._read_text(self._p("_runs", run, "merged")).split() if self._marked(run, "merged") else []
+
+    def _unfinished_run(self) -> str | None:
+        """The latest run if some of its tables are still to be loaded."""
+        runs = [r for r in self._children(self._p("_runs")) if self._marked(r, "batches")]
+        return runs[-1] if runs and not self._marked(runs[-1], "_COMPLETE") else None
 
     def last_completed_batch(self) -> str:
         done = self.completed_batches()
@@ -238,8 +264,8 @@ class Warehouse:
     def key_start(self, name: str, key: str, units: list[str]) -> int:
         """Greatest key before this run: recorded by the last completed run, else scanned.
 
-        Keys are dense, so each run records its table's new maximum; later runs read
-        that one value instead of scanning a table that grows with every load.
+        Each run records its table's new maximum; later runs read that one value instead
+        of scanning a table that grows with every load.
         """
         for run in reversed(self._children(self._p("_runs"))):
             if run in units or not self._step_done(run, STEP_OF[name]):
@@ -295,8 +321,7 @@ class Warehouse:
             batch_ids = [as_one_batch]
         self._prejoined = prejoined
         report = RunReport(run_id=None)
-        runs = [r for r in self._children(self._p("_runs")) if self._marked(r, "batches")]
-        latest = runs[-1] if runs and not self._marked(runs[-1], "_COMPLETE") else None
+        latest = self._unfinished_run()
         if latest and not self._marked(latest, "_ENDED_EARLY"):
             if not self._step_done(latest, STEP_OF["staging"]):
                 self._require_rows(latest, landing)
@@ -319,9 +344,50 @@ class Warehouse:
         report.skipped = report.run_id is None
         return report
 
+    def load_staged(self, run_date: dt.date | None = None) -> RunReport:
+        """Load the dimensions and the fact from all staged rows above their watermarks.
+
+        The staged batches load as one: several changes of a customer give one new
+        version, the latest state. Does nothing if no table is behind staging.
+        """
+        report = RunReport(run_id=None, skipped=True)
+        latest = self._unfinished_run()
+        if latest is None:
+            return report
+        if not self._step_done(latest, STEP_OF["staging"]):
+            raise ValueError(f"run {latest} has not finished staging")
+        self._prejoined, report.skipped = False, False
+        self._carry(latest, None, run_date, STEPS[-1][0], None, report, as_one=True)
+        return report
+
+    def refresh(self, landing: DataFrame, run_date: dt.date | None = None, run_id: str | None = None,
+                prejoined: bool = False) -> RunReport:
+        """Rebuild every table from landed rows, as one batch, then switch to the new tables.
+
+        Earlier contents and watermarks have no effect, except that the extract cursor is
+        kept. The old tables stay current until all new ones are complete; one marker file
+        then switches them together. Later runs go on after the greatest batch given.
+        """
+        batches = sorted(_row_counts(landing))
+        run_id = run_id or max(batches, default=BASE_BATCH)
+        folder = f"{self.home}/_generations"
+        generation = f"g{len(self._children(folder)) + 1:06d}-{uuid.uuid4().hex[:8]}"
+        fresh = Warehouse(self.spark, f"{self.home}/{generation}")
+        cursor = watermark_of(self.control(), S.EXTRACT_CURSOR)
+        if cursor > S.WATERMARK_FLOOR:
+            fresh.record_watermark(S.EXTRACT_CURSOR, cursor, f"{run_id}_00")
+        report = fresh.run(landing, as_one_batch=run_id, run_date=run_date, prejoined=prejoined)
+        fresh._write_text(fresh._p("_runs", run_id, "merged"), "\n".join(batches))
+        self._write_text(f"{folder}/{generation}", "")
+        self._switch_to(generation)
+        return report
+
     def _carry(self, run_id: str, landing: DataFrame, run_date: dt.date | None, until: str,
-               stop_after: int | None, report: RunReport) -> int | None:
-        """Take a run through its missing steps; returns the writes left before a stop."""
+               stop_after: int | None, report: RunReport, as_one: bool = False) -> int | None:
+        """Take a run through its missing steps; returns the writes left before a stop.
+
+        ``as_one`` loads the staged batches as the single batch ``run_id``.
+        """
         report.run_id = run_id
         report.batch_ids = sorted({*report.batch_ids, *self._table_batches(run_id, until)})
         runners = {"staging": self._load_staging, "dim_location": self._load_location,
@@ -330,6 +396,8 @@ class Warehouse:
         for table, target, step in STEPS[:_position(until) + 1]:
             if not self._step_done(run_id, step):
                 started, units = time.time(), self._table_batches(run_id, table)
+                self._backlog = units if as_one else None
+                units = [run_id] if as_one else units
                 new_wm = runners[table](landing, run_id, units, target, run_date, report)
                 report.seconds[table] = round(time.time() - started, 3)
                 if stop_after is not None and (stop_after := stop_after - 1) == 0:
@@ -351,7 +419,9 @@ class Warehouse:
 
     def _selected(self, target: str, units: list[str]) -> tuple[DataFrame, dt.datetime]:
         """Run rows a target consumes: staged rows above its watermark before each batch."""
-        staged = self._run_staged(units)
+        staged = self._run_staged(self._backlog or units)
+        if self._backlog:
+            staged = staged.withColumn(UNIT, F.lit(units[0]))
         start = watermark_of(self.control(), target)
         before, after = watermarks_before(units, unit_maxima(staged), start)
         return select_newer(staged, before), (after if after != start else None)
@@ -361,17 +431,18 @@ class Warehouse:
         return self.spark.read.parquet(self._p("staging_fact_churn")).select(*PREJOINED_COLUMNS)
 
     def _load_staging(self, landing, run_id, units, target, run_date, report):
-        rows = landing.where(F.col(UNIT).isin(units))
+        rows = self._landed if self._one_batch else landing.where(F.col(UNIT).isin(units))
         wm = watermark_of(self.control(), target)
-        t0 = time.time()
-        staged = staged_rows(rows, wm, units, cache=True)
-        self._write_appended("staging", staged.select(*S.STAGING_COLUMNS, UNIT))
-        release_cache()
-        t1 = time.time()
-        landed = self._landed if self._one_batch else rows
-        self._write_appended("quarantine", quarantine_rows(landed))
-        report.seconds["staging.rows"] = round(t1 - t0, 3)
-        report.seconds["staging.quarantine"] = round(time.time() - t1, 3)
+        conformed = conform(spread(rows), keep_stamp=True).persist()
+        try:
+            valid = valid_rows(conformed)
+            if self._one_batch:
+                valid = valid.withColumn(UNIT, F.lit(run_id))
+            staged = newer_rows(valid.select(*S.STAGING_COLUMNS, UNIT), wm, units)
+            self._write_appended("staging", staged.select(*S.STAGING_COLUMNS, UNIT).hint("rebalance", UNIT))
+            self._write_appended("quarantine", quarantined(conformed).hint("rebalance", UNIT))
+        finally:
+            conformed.unpersist()
         top = self._run_staged(units).agg(F.max(S.STAMP)).first()[0]
         return top if top is not None and top > wm else None
 
@@ -396,9 +467,13 @@ class Warehouse:
         selected, new_wm = self._selected(target, units)
         report.null_customer_rows = selected.where(F.col("customerid").isNull()).count()
         before = self.customers(before=units[0])
-        after, _, _ = scd2_load(before, selected.where(F.col("customerid").isNotNull()),
-                                run_date, UNIT)
-        after.write.mode("overwrite").parquet(self._p("dim_customer", f"v={run_id}"))
+        after, _, changes = scd2_load(before.where("iscurrent"), selected.where(F.col("customerid").isNotNull()),
+                                      run_date, UNIT, start=max_key(before, "customer_key"))
+        try:
+            (after.write.mode("overwrite").option("partitionOverwriteMode", "static")
+                  .partitionBy("iscurrent").parquet(self._p("dim_customer", f"v={run_id}")))
+        finally:
+            changes.unpersist()
         return new_wm
 
     def fact_frame(self, run_id: str, units: list[str], target: str = S.FACT_TARGET) -> tuple[DataFrame, object]:
@@ -411,7 +486,8 @@ class Warehouse:
         loc = member_key_lookup(self.appended("dim_location", exclude=units),
                                 self.appended("dim_location", only=units),
                                 S.LOCATION_COLUMNS, "location_key")
-        svc = member_key_lookup(self.appended("dim_service", exclude=units),
+        services = self.appended("dim_service", exclude=units)
+        svc = member_key_lookup(services.join(rows.select("customerid").distinct(), "customerid", "left_semi"),
                                 self.appended("dim_service", only=units),
                                 S.SERVICE_COLUMNS, "service_key")
         return fact_rows(rows, customer_keys, loc, svc), new_wm

@@ -54,6 +54,7 @@ LANDING_COLUMNS = [landed for landed, _ in LANDING_TO_STAGING]
 STAGING_COLUMNS = [staged for _, staged in LANDING_TO_STAGING]
 BATCH_ID = "batch_id"
 STAMP = "record_modified"
+LANDED_STAMP = "landed_stamp"
 
 # Staging types; every column not listed here is text.
 BIGINT_COLUMNS = ["count", "zip_code", "tenure", "churn_value", "churn_score", "cltv"]

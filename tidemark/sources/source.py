@@ -44,14 +44,15 @@ def extract_changed(source: DataFrame, cursor: dt.datetime | None,
                     upper: dt.datetime | None = None) -> DataFrame:
     """Rows modified strictly after the cursor (and at or before ``upper``).
 
-    Without a cursor this is the full extract. Null stamps never qualify; deletes in
-    the source are not visible.
+    Without a cursor this is the full extract, rows without a stamp included; otherwise
+    those never qualify. Deletes in the source are not visible.
     """
     out = source
     if cursor is not None:
         out = out.where(F.col(S.STAMP) > ntz_literal(cursor))
     if upper is not None:
-        out = out.where(F.col(S.STAMP) <= ntz_literal(upper))
+        unstamped = F.lit(cursor is None) & F.col(S.STAMP).isNull()
+        out = out.where((F.col(S.STAMP) <= ntz_literal(upper)) | unstamped)
     return out
 
 
