@@ -1,11 +1,13 @@
 """Encode texts with a SentencePiece BPE model, and decode them, over shared prefixes.
 
 A text is a chain of marked words: a word with the space before it. No piece of the
-model reaches over the start of a marked word, so each distinct word is solved once.
+model reaches over the start of a marked word, nor over two characters that stand
+together in no piece. Texts are cut at all these places, and each distinct part is solved
+once.
 
-The words that a task has not met yet are sorted, which lists a trie of them depth
+The parts that a task has not met yet are sorted, which lists a trie of them depth
 first. A forward pass keeps, for each prefix, the last piece of its best segmentation; the
-next word starts from the prefix it shares with the one before. For merge-based models
+next part starts from the prefix it shares with the one before. For merge-based models
 the best segmentation is the one the merges produce: its last piece is the only one that
 the merges would leave apart from the piece before it.
 """
@@ -14,13 +16,14 @@ from __future__ import annotations
 
 import math
 import os
+import sys
 from collections.abc import Iterable, Iterator
 from functools import cached_property, lru_cache
-from operator import add
+from heapq import heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,9 +31,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.texts import map_texts
 
 MARK = "▁"
-CACHED_WORDS = 800_000
-CACHED_SEAMS = 400_000
-MARKED_WORDS = regex.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
+CACHED_WORDS = 500_000
+CACHED_SEAMS = 300_000
 
 
 class PieceModel:
@@ -59,34 +61,53 @@ class PieceModel:
         return {p: (parts[0], parts[1]) for p, parts in ends if len(parts) == 2}
 
     @cached_property
-    def reach(self) -> dict[str, int]:
-        """Length of the longest piece by the last three characters of pieces."""
-        found: dict[str, int] = {}
-        for piece in self.made_of:
-            found[piece[-3:]] = max(found.get(piece[-3:], 0), len(piece))
-        return found
+    def letters(self) -> np.ndarray:
+        """A number for each code point that pieces use, and 0 for all others."""
+        known = sorted({ord(c) for piece in self.ids for c in piece})
+        numbers = np.zeros(sys.maxunicode + 1, np.uint16)
+        numbers[known] = np.arange(1, len(known) + 1)
+        return numbers
 
     @cached_property
-    def neighbours(self) -> set[str]:
-        """Pairs of characters that stand together in some piece."""
-        return {p[i:i + 2] for p in self.ids for i in range(len(p) - 1)}
+    def neighbours(self) -> np.ndarray:
+        """Whether two characters, by number, stand together in some piece."""
+        count = int(self.letters.max()) + 1
+        together = np.zeros((count, count), bool)
+        pairs = {p[i:i + 2] for p in self.ids for i in range(len(p) - 1)}
+        left, right = (self.letters[[ord(pair[side]) for pair in pairs]] for side in (0, 1))
+        together[left, right] = True
+        return together
 
     def merged(self, word: str, least: int = 1) -> list[str]:
         """Segmentation by merging: best-scored pair first, the leftmost of equals.
 
         Merging stops at ``least`` parts.
         """
-        parts = list(word)
-        while len(parts) > least:
-            best, at = None, -1
-            for i in range(len(parts) - 1):
-                score = self.scores.get(parts[i] + parts[i + 1])
-                if score is not None and (best is None or score > best):
-                    best, at = score, i
-            if best is None:
-                return parts
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+        parts, count = list(word), len(word)
+        before, after = list(range(-1, count - 1)), list(range(1, count + 1))
+        queue: list[tuple[float, int, str]] = []
+
+        def propose(at: int) -> None:
+            if at >= 0 and after[at] < count:
+                joint = parts[at] + parts[after[at]]
+                if joint in self.scores:
+                    heappush(queue, (-self.scores[joint], at, joint))
+
+        for at in range(count):
+            propose(at)
+        left = count
+        while queue and left > least:
+            _, at, joint = heappop(queue)
+            other = after[at]
+            if not parts[at] or other == count or parts[at] + parts[other] != joint:
+                continue                # one of the two has been merged since
+            parts[at], parts[other], after[at] = joint, "", after[other]
+            if after[at] < count:
+                before[after[at]] = at
+            left -= 1
+            propose(before[at])
+            propose(at)
+        return [part for part in parts if part]
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging ``left + right`` gives just these two pieces.
@@ -109,8 +130,8 @@ class PieceModel:
                 return True
 
     def segment(self, words: Iterable[str]) -> Iterator[tuple[str, list[str]]]:
-        """Each marked word with its pieces, in sorted order."""
-        made_of, reach, seams = self.made_of, self.reach, self.seams
+        """Each word or part of one with its pieces, in sorted order."""
+        made_of, seams = self.made_of, self.seams
         before, last = "", [""]         # last[i]: last piece of the first i characters
         for word in sorted(words):
             if word.startswith(MARK * 2):
@@ -119,8 +140,7 @@ class PieceModel:
             shared = min(len(os.path.commonprefix([before, word])), len(last) - 1)
             del last[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                length = min(end, reach.get(word[max(0, end - 3):end], 2))
-                for start in range(end - length, end):
+                for start in range(end - 1, -1, -1):        # only one last piece fits
                     piece = word[start:end]
                     if piece in made_of or start == end - 1:
                         seam = last[start], piece
@@ -142,35 +162,33 @@ class PieceModel:
             return np.array([self.byte_ids[b] for b in piece.encode("utf-8", "replace")], "<i4").tobytes()
         return self.packed[piece]
 
-    def _independent(self, word: str) -> tuple[str, ...]:
-        """The word cut wherever no piece could reach over."""
-        if word.startswith(MARK * 2):
-            return (word,)
-        neighbours = self.neighbours
-        cuts = [i for i, pair in enumerate(map(add, word, word[1:]), 1) if pair not in neighbours]
-        return tuple([word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]) if cuts else (word,)
-
-    def learn(self, words: set[str]) -> None:
-        """Solve the words not met yet, all in one pass over their trie."""
-        if len(self.words) + len(words) > CACHED_WORDS:
+    def parts(self, texts: list[str]) -> list[list[str]]:
+        """Each text, a space put before it, cut wherever no piece could reach over."""
+        marked = [MARK + t.replace(" ", MARK) if t else "" for t in texts]
+        joined = "".join(marked)
+        codes = self.letters[np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4")]
+        cut = np.ones(len(joined) + 1, bool)
+        cut[1:-1] = ~self.neighbours[codes[:-1], codes[1:]]
+        starts = np.cumsum([0, *map(len, marked)])
+        cut[starts] = True
+        places = np.flatnonzero(cut)
+        found = [joined[a:b] for a, b in pairwise(places.tolist())]
+        return [found[a:b] for a, b in pairwise(np.searchsorted(places, starts).tolist())]
+
+    def learn(self, parts: set[str]) -> None:
+        """Solve the parts not met yet, all in one pass over their trie."""
+        if len(self.words) + len(parts) > CACHED_WORDS:
             self.words.clear()
         if len(self.seams) > CACHED_SEAMS:
             self.seams.clear()
-        parts = {w: self._independent(w) for w in words if w not in self.words}
-        for part, pieces in self.segment({p for own in parts.values() for p in own if p not in self.words}):
+        for part, pieces in self.segment(parts.difference(self.words)):
             self.words[part] = b"".join(map(self.packed_ids, pieces))
-        for word, own in parts.items():
-            if len(own) > 1:
-                self.words[word] = b"".join([self.words[p] for p in own])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text; a space is put before it, as in training."""
-        chains = []
-        for text in texts:
-            marked = MARK + text.replace(" ", MARK) if text else ""
-            chains.append(MARKED_WORDS.findall(marked))
-        self.learn({w for chain in chains for w in chain})
-        return [np.frombuffer(b"".join([self.words[w] for w in chain]), "<i4") for chain in chains]
+        chains, words = self.parts(texts), self.words
+        self.learn({part for chain in chains for part in chain})
+        return [np.frombuffer(b"".join([words[part] for part in chain]), "<i4") for chain in chains]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of ids, without the space put before it."""
