@@ -26,7 +26,7 @@ def test_held_out_languages(spark):
 
 def test_texts_without_language(spark):
     docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(
-        ["the cat sat on the mat", None, "", "123 --", "le chat", "x" * 70000])], "doc_id long, text string, lang string")
+        ["the cat sat on the mat", None, "", "123 ½ --", "le chat", "x" * 70000])], "doc_id long, text string, lang string")
     found = {r["doc_id"]: r for r in identify_languages(docs).collect()}
     assert [found[i]["lang_pred"] for i in range(6)] == ["en", "und", "und", "und", "en", "en"]
     assert found[1]["score"] == 0

@@ -10,7 +10,6 @@ each language, chosen by a hash of the id. Everything else reads all of every te
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +24,6 @@ FILTERS = 8             # of each width
 CHUNK = 256             # windows scored at once
 EXCERPT_CHARS = 480
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def windows_of(text: bytes) -> np.ndarray:
@@ -157,7 +155,7 @@ def identify_languages(docs: DataFrame, held_out_fold: int = 2, per_language: in
     network = fit(docs, held_out_fold, per_language)
 
     def read(texts: list[str | None]) -> dict[str, list]:
-        named = [i for i, t in enumerate(texts) if t and network and LETTER.search(t)]
+        named = [i for i, t in enumerate(texts) if t and network and any(map(str.isalpha, t))]
         label, score = [UNDETERMINED] * len(texts), [0.0] * len(texts)
         if named:
             encoded = [texts[i].encode("utf-8", "replace") for i in named]
