@@ -80,6 +80,12 @@ def test_personal_data_and_redaction(spark):
     ('title = "Zx9$kQ2!mmPl04"', []),
     ('client_secret = "${FROM_ENVIRONMENT}"', []),
     ("plain prose: nothing here", []),
+    ("# .env\nexport AWS_SECRET_ACCESS_KEY=/Zx9+kQ2mmPl04/Ab=\nMODE=production", ["/Zx9+kQ2mmPl04/Ab="]),
+    ("[db]\r\ndb_pwd = hunter2A9x!Qz ; made up\r\nport = 5432\r\n", ["hunter2A9x!Qz"]),
+    ("db.passphrase=hunter2A9x!Qz", ["hunter2A9x!Qz"]),
+    ("app:\n  client_credentials: Zx9$kQ2!mmPl04  # made up\n  auth: required", ["Zx9$kQ2!mmPl04"]),
+    ("BASE=Zx9$kQ2!mmPl04\nauth_key = BASE", ["Zx9$kQ2!mmPl04"]),
+    ("self.auth_key = auth_key\ncredentials = load_credentials(path)\nauth_key = settings.service_auth_key;", []),
 ])
 def test_literals_by_name(text, literals):
     assert [text[a:b] for _, a, b in secrets.named_spans(text, [])] == literals

@@ -4,8 +4,9 @@ Fixed rules find the sure cases: values assigned to names like ``password``, acc
 ids and long hexadecimal strings. Beyond them, every ``name = value`` or ``name: value``
 is read as a pair of a name and literals. Names used as values are followed to the
 literals they stand for, so ``KEY = "..."`` counts as sensitive once ``token = KEY``
-appears. A literal is reported if a name it reaches is sensitive enough for how random
-the literal looks.
+appears. Settings files leave most values unquoted: what fills the rest of a line is a
+literal too, unless it is a name assigned before or an expression. A literal is reported
+if a name it reaches is sensitive enough for how random the literal looks.
 """
 
 import math
@@ -27,11 +28,15 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 
 NAMED = "named"
-SIGN = re.compile(r"=>|:=|[=:](?![=:/])")
+SIGN = re.compile(r"=>|:=|=(?![=:])|:(?![=:/])")
 NAME_BEFORE = re.compile(r"""([A-Za-z_$][\w$.-]*)["']?\]?[\x20\t]*\Z""", re.ASCII)
 QUOTED = re.compile(r'''[\x20\t]*(?:"([^"\n]*)"|'([^'\n]*)')''')
 NAME_AFTER = re.compile(r"[\x20\t]*([A-Za-z_$][\w$.]*)", re.ASCII)
 PLUS = re.compile(r"[\x20\t]*\+")
+BLANKS = re.compile(r"[\x20\t]*")
+SPACE = re.compile(r"\s|\Z")
+LINE_DONE = re.compile(r"[\x20\t\r]*(?:\n|\Z|[#;]|//)")      # the end of a line or a comment
+EXPRESSION = re.compile(r"[A-Za-z_$][\w$.]*[(\[{].*[)\]}]|[A-Za-z_$]+(?:\.[A-Za-z_$]+)+", re.ASCII)
 NAME_CHARS = 100
 
 # How surely a word in a name marks its value as secret.
@@ -54,31 +59,49 @@ def rule_spans(text: str) -> list[Span]:
 
 def assignments(text: str) -> list[tuple[str, list[tuple[int, int] | str]]]:
     """(name, values) in order of appearance; a value is a literal's place or a name."""
-    found = []
+    found, known = [], set()
+    word_end, fills_line = -1, False        # of the word at hand, which may hold many signs
     for sign in SIGN.finditer(text):
         name = NAME_BEFORE.search(text[max(0, sign.start() - NAME_CHARS):sign.start()])
         if not name:
             continue
-        values: list[tuple[int, int] | str] = []
-        at = sign.end()
-        while True:
-            literal = QUOTED.match(text, at)
-            other = None if literal else NAME_AFTER.match(text, at)
-            if literal:
-                values.append(literal.span(1 if literal[1] is not None else 2))
-            elif other:
-                values.append(other[1])
-            else:
-                break
-            more = PLUS.match(text, (literal or other).end())
-            if not more:
-                break
-            at = more.end()
+        values, at = _quoted_and_names(text, sign.end())
+        if all(isinstance(v, str) for v in values):
+            start = BLANKS.match(text, sign.end()).end()
+            if start > word_end:
+                word_end = SPACE.search(text, start).start()
+                fills_line = bool(LINE_DONE.match(text, word_end))
+            end = word_end - (text[word_end - 1] in ",;")
+            own = name[1].rpartition(".")[2]
+            named = at == end and any(v in known or v == own for v in values)
+            # A value with spaces is never random enough, so only single words are read.
+            if fills_line and start < end and not named and not EXPRESSION.fullmatch(text, start, end):
+                values = [(start, end)]
         if values:
             found.append((name[1], values))
+            known.add(name[1])
     return found
 
 
+def _quoted_and_names(text: str, at: int) -> tuple[list[tuple[int, int] | str], int]:
+    """Quoted literals and names from ``at`` on, joined by plus signs, and where they end."""
+    values: list[tuple[int, int] | str] = []
+    while True:
+        literal = QUOTED.match(text, at)
+        other = None if literal else NAME_AFTER.match(text, at)
+        if literal:
+            values.append(literal.span(1 if literal[1] is not None else 2))
+        elif other:
+            values.append(other[1])
+        else:
+            return values, at
+        at = (literal or other).end()
+        more = PLUS.match(text, at)
+        if not more:
+            return values, at
+        at = more.end()
+
+
 def name_weight(name: str) -> float:
     """How surely a name in snake, kebab, dotted or camel case marks a secret."""
     words = re.findall(r"[a-z]+|[A-Z]+(?![a-z])|[A-Z][a-z]+", name)
@@ -91,7 +114,7 @@ def randomness(literal: str) -> float:
         return 0.0
     counts = Counter(literal)
     bits = -sum(n / len(literal) * math.log2(n / len(literal)) for n in counts.values())
-    classes = sum(any(f(c) for c in literal) for f in (str.islower, str.isupper, str.isdigit, lambda c: not c.isalnum()))
+    classes = sum(any(f(c) for c in counts) for f in (str.islower, str.isupper, str.isdigit, lambda c: not c.isalnum()))
     return min(1.0, bits / 4) * (0.4 + 0.2 * min(classes, 3))
 
 
@@ -108,10 +131,12 @@ def named_spans(text: str, taken: list[Span]) -> list[Span]:
         if weight:
             for place in places:
                 weights[place] = max(weight, weights.get(place, 0.0))
-    out = []
+    out, free = [], 0
     for (start, end), weight in sorted(weights.items()):
-        if weight * randomness(text[start:end]) >= THRESHOLD and not any(a < end and start < b for _, a, b in taken):
+        if (start >= free and weight * randomness(text[start:end]) >= THRESHOLD
+                and not any(a < end and start < b for _, a, b in taken)):
             out.append((NAMED, start, end))
+            free = end
     return out
 
 
