@@ -86,6 +86,11 @@ def test_personal_data_and_redaction(spark):
     ("app:\n  client_credentials: Zx9$kQ2!mmPl04  # made up\n  auth: required", ["Zx9$kQ2!mmPl04"]),
     ("BASE=Zx9$kQ2!mmPl04\nauth_key = BASE", ["Zx9$kQ2!mmPl04"]),
     ("self.auth_key = auth_key\ncredentials = load_credentials(path)\nauth_key = settings.service_auth_key;", []),
+    ('salt: str = "Ab3$kQ2!mmPl77"\napi_key: str = "Zx9$kQ2!mmPl04"\ndb_pwd: str | None = "hunter2A9x!Qz"\ntoken: str',
+     ["Zx9$kQ2!mmPl04", "hunter2A9x!Qz"]),
+    ("private apiKey?: string = 'Zx9$kQ2!mmPl04';\nval dbPwd: String = \"hunter2A9x!Qz\"", ["Zx9$kQ2!mmPl04", "hunter2A9x!Qz"]),
+    ('const AUTH_KEY: &\'static str = "Zx9$kQ2!mmPl04";\nlet title: Option<&str> = "hunter2A9x!Qz";', ["Zx9$kQ2!mmPl04"]),
+    ("env: DB_PWD=hunter2A9x!Qz\nclient_credentials: Zx9+kQ2mmPl04/Ab=", ["hunter2A9x!Qz", "Zx9+kQ2mmPl04/Ab="]),
 ])
 def test_literals_by_name(text, literals):
     assert [text[a:b] for _, a, b in secrets.named_spans(text, [])] == literals

@@ -29,14 +29,18 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 
 NAMED = "named"
 SIGN = re.compile(r"=>|:=|=(?![=:])|:(?![=:/])")
-NAME_BEFORE = re.compile(r"""([A-Za-z_$][\w$.-]*)["']?\]?[\x20\t]*\Z""", re.ASCII)
+NAME_BEFORE = re.compile(r"""([A-Za-z_$][\w$.-]*)["']?\]?[?!]?[\x20\t]*\Z""", re.ASCII)
+# The type in "name: type = value", such as str | None, Map<String, String> or &'static str.
+TYPE = r"""(?>&?(?:'\w{1,40}\x20)?(?:["']?[A-Za-z_$][\w$.:]{0,80}["']?)?(?:[<\[(][^\n=]{0,80}[>\])])?[?!]?)"""
+TYPED = re.compile(rf"[\x20\t]*+{TYPE}(?:[\x20\t]*+[|&][\x20\t]*+{TYPE})*+[\x20\t]*+(?==(?![=>:])[\x20\t]*+[^\s#;])", re.ASCII)
 QUOTED = re.compile(r'''[\x20\t]*(?:"([^"\n]*)"|'([^'\n]*)')''')
 NAME_AFTER = re.compile(r"[\x20\t]*([A-Za-z_$][\w$.]*)", re.ASCII)
 PLUS = re.compile(r"[\x20\t]*\+")
 BLANKS = re.compile(r"[\x20\t]*")
 SPACE = re.compile(r"\s|\Z")
 LINE_DONE = re.compile(r"[\x20\t\r]*(?:\n|\Z|[#;]|//)")      # the end of a line or a comment
-EXPRESSION = re.compile(r"[A-Za-z_$][\w$.]*[(\[{].*[)\]}]|[A-Za-z_$]+(?:\.[A-Za-z_$]+)+", re.ASCII)
+CALL = re.compile(r"[A-Za-z_$][\w$.]*[(\[{]", re.ASCII)
+MEMBER = re.compile(r"[A-Za-z_$]+(?:\.[A-Za-z_$]+)+")
 NAME_CHARS = 100
 
 # How surely a word in a name marks its value as secret.
@@ -58,12 +62,24 @@ def rule_spans(text: str) -> list[Span]:
 
 
 def assignments(text: str) -> list[tuple[str, list[tuple[int, int] | str]]]:
-    """(name, values) in order of appearance; a value is a literal's place or a name."""
+    """(name, values) in order of appearance; a value is a literal's place or a name.
+
+    The value of ``name: type = value`` belongs to the name. If the word in the type's
+    place marks a secret, as in ``env: API_KEY=...``, it belongs to that word too.
+    """
     found, known = [], set()
+    declared, declared_at = "", -1          # the last typed name, and the place of its sign
     word_end, fills_line = -1, False        # of the word at hand, which may hold many signs
     for sign in SIGN.finditer(text):
         name = NAME_BEFORE.search(text[max(0, sign.start() - NAME_CHARS):sign.start()])
-        if not name:
+        names = [name[1]] if name else []
+        if sign.start() == declared_at:
+            names = [declared, *(n for n in names if name_weight(n))]
+        if not names:
+            continue
+        typed = TYPED.match(text, sign.end()) if sign[0] == ":" else None
+        if typed:
+            declared, declared_at = names[0], typed.end()
             continue
         values, at = _quoted_and_names(text, sign.end())
         if all(isinstance(v, str) for v in values):
@@ -72,17 +88,22 @@ def assignments(text: str) -> list[tuple[str, list[tuple[int, int] | str]]]:
                 word_end = SPACE.search(text, start).start()
                 fills_line = bool(LINE_DONE.match(text, word_end))
             end = word_end - (text[word_end - 1] in ",;")
-            own = name[1].rpartition(".")[2]
-            named = at == end and any(v in known or v == own for v in values)
+            own = {n.rpartition(".")[2] for n in names}
+            named = at == end and any(v in known or v in own for v in values)
             # A value with spaces is never random enough, so only single words are read.
-            if fills_line and start < end and not named and not EXPRESSION.fullmatch(text, start, end):
+            if fills_line and start < end and not named and not _is_expression(text, start, end):
                 values = [(start, end)]
         if values:
-            found.append((name[1], values))
-            known.add(name[1])
+            found += [(n, values) for n in names]
+            known.update(names)
     return found
 
 
+def _is_expression(text: str, start: int, end: int) -> bool:
+    """Whether a word is a call, a lookup or a member of an object."""
+    return bool(text[end - 1] in ")]}" and CALL.match(text, start, end) or MEMBER.fullmatch(text, start, end))
+
+
 def _quoted_and_names(text: str, at: int) -> tuple[list[tuple[int, int] | str], int]:
     """Quoted literals and names from ``at`` on, joined by plus signs, and where they end."""
     values: list[tuple[int, int] | str] = []
