@@ -74,6 +74,16 @@ def test_personal_data_and_redaction(spark):
     assert pii.find_personal_data(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("before, number, after", [
+    ("Mon tél: ", "06 12 34 56 78", " merci"), ("téléphone ", "01.23.45.67.89", ""), ("mi móvil es ", "612 34 56 78", "."),
+    ("teléfono: ", "912 345 678", " hoy"), ("call ", "1-800-555-0199", " today"), ("phone: ", "(555) 010-1234", ""),
+])
+def test_national_phones_are_found_whole(before, number, after):
+    text = before + number + after
+    assert ("local_phone", len(before), len(before) + len(number)) in pii.proposals(text)
+    assert pii.model_spans(text, pii.rule_spans(text), *pii.span_model()) == [("local_phone", len(before), len(before) + len(number))]
+
+
 @pytest.mark.parametrize("text, literals", [
     ('BASE = "Zx9$kQ2!mmPl04"\nconn.password = BASE', ["Zx9$kQ2!mmPl04"]),
     ('db_pwd: "hunter2A9x!Qz"', ["hunter2A9x!Qz"]),

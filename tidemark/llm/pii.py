@@ -13,7 +13,9 @@ formats, and look-alikes such as dates, prices, versions and order numbers.
 
 import random
 import re
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -36,19 +38,23 @@ DIGIT = re.compile(r"[0-9]")
 
 MODEL_KINDS = ("local_phone", "id_number", "bank_account", "device")
 GENERATORS = {
-    "local_phone": re.compile(r"(?<![\w.+-])\(?[0-9]{2,5}\)?[\x20./-]?[0-9]{2,4}[\x20./-]?[0-9]{2,5}(?![\w-]|\.[0-9])"),
     "id_number": re.compile(r"(?<![\w.-])[0-9]{2,4}[\x20-][0-9]{2}[\x20-][0-9]{3,6}(?![\w-]|\.[0-9])"),
     "bank_account": re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}(?:\x20?[A-Z0-9]{1,3})?\b"),
     "device": re.compile(r"\b[0-9A-Fa-f]{2}(?:[:-][0-9A-Fa-f]{2}){5}\b"),
 }
+GROUP = re.compile(r"[0-9]++")
+BETWEEN_GROUPS = re.compile(r"\)?[\x20./-]?\(?")
+NO_PHONE_BEFORE, NO_PHONE_AFTER = re.compile(r"[\w.+-]"), re.compile(r"[\w-]|\.[0-9]")
+PHONE_DIGITS = 7, 15
+SCORED_AT_ONCE = 4096       # proposals of one text
 # Words that announce personal data, and words that announce other numbers.
 CUES = {
-    "local_phone": ("phone", "tel", "call", "mobile", "fax", "cell"),
+    "local_phone": ("phone", "tel", "call", "mobile", "fax", "cell", "tél", "appel", "móvil", "llam"),
     "id_number": ("ssn", "social", "passport", "identity", "tax id"),
     "bank_account": ("iban", "account", "bank"),
     "device": ("mac", "device", "hardware"),
 }
-OTHER_CUES = ("order", "invoice", "version", "isbn", "page", "date", "price", "total", "chapter", "on ", "code")
+OTHER_CUES = ("order", "invoice", "version", "isbn", "page", "date", "price", "total", "chapter", " on ", "code")
 CONTEXT_CHARS = 24
 
 
@@ -100,37 +106,65 @@ def features(kind: str, text: str, start: int, end: int) -> list[float]:
             span.count("-"), span.count("."), span.count(" "), span.count("/"), span[0] == "(", span.count(":"),
             any(c in before for c in CUES[kind]), any(c in before for c in OTHER_CUES),
             bool(groups) and len(groups) > 1 and (1900 <= int(re.findall(r"[0-9]+", span)[0][:4]) <= 2099),
-            text[end:end + 1] in ("%", "$", "€"), text[start - 1:start] in ("$", "€", "#", "§")]
-
-
-def proposals(text: str) -> list[Span]:
-    return [(kind, *m.span()) for kind, pattern in GENERATORS.items() for m in pattern.finditer(text)]
+            text[end:end + 1] in ("%", "$", "€"), text[start - 1:start] in ("$", "€", "#", "§"),
+            span.lstrip("(")[:1] == "0", any(map(str.isdigit, text[max(0, start - 2):start])),
+            any(map(str.isdigit, text[end:end + 2]))]
+
+
+def national_phones(text: str) -> Iterator[Span]:
+    """Every row of neighbouring digit groups, however many, with 7 to 15 digits in all."""
+    groups = [m.span() for m in GROUP.finditer(text)]
+    for first, (start, _) in enumerate(groups):
+        digits, last = 0, start
+        for n in range(first, len(groups)):
+            a, b = groups[n]
+            digits += b - a
+            if digits > PHONE_DIGITS[1] or not BETWEEN_GROUPS.fullmatch(text, last, a):
+                break
+            last = b
+            begin = start - (text[start - 1:start] == "(" and ")" in text[start:b])
+            if (digits >= PHONE_DIGITS[0] and not NO_PHONE_AFTER.match(text, b)
+                    and not NO_PHONE_BEFORE.match(text[max(0, begin - 1):begin])):
+                yield "local_phone", begin, b
+
+
+def proposals(text: str) -> Iterator[Span]:
+    yield from national_phones(text)
+    for kind, pattern in GENERATORS.items():
+        for m in pattern.finditer(text):
+            yield kind, *m.span()
 
 
 def example_candidates(count: int, seed: int = 3) -> list[tuple[str, Span, bool]]:
     """Made-up sentences with one proposed span each, and whether it is personal."""
     draw = random.Random(seed)
     forms = {
-        "local_phone": ["(###) ###-####", "###-###-####", "0### ######", "0## #### ####", "###.###.####"],
+        "local_phone": ["(###) ###-####", "###-###-####", "0### ######", "0## #### ####", "###.###.####",
+                        "0# ## ## ## ##", "0#.##.##.##.##", "6## ## ## ##", "9## ### ###", "6########", "1-8##-###-####", "1 ### ### ####"],
         "id_number": ["###-##-####"],
         "bank_account": ["DE## #### #### #### #### ##", "FR###################", "ES## #### #### #### ####"],
         "device": ["##:##:##:##:##:##", "##-##-##-##-##-##"],
     }
     others = ["20##-##-####", "##.##.20##", "20##/##/##", "####.##", "###-###", "## ### ###", "####-####", "## ## ####",
-              "#### #### ####", "########", "20## - 20##", "20##-##-##", "### ####"]
+              "#### #### ####", "########", "20## - 20##", "20##-##-##", "### ####", "20##-##-## ##", "#### #### #### ####",
+              "1# 2# 3# 4# 5#", "# # # # # # # #", "1## 2## 3##", "# ### ###", "#.#.#.#.#.#.#",
+              "978-#-##-######-#", "0.## 0.## 0.##", "#.## #.## #.## #.##", "1# 1# 2# 3# 4# #"]
     made = []
     while len(made) < count:
         kind, personal = draw.choice(MODEL_KINDS), draw.random() < 0.5
         form = draw.choice(forms[kind] if personal else others)
         cue = draw.choice(CUES[kind] if personal else OTHER_CUES) if draw.random() < 0.8 else draw.choice(["the", "at", "see"])
         body = re.sub("#", lambda _: str(draw.randrange(10)), form)
-        text = f"{draw.choice(['Please note', 'My', 'And', 'In'])} {cue.strip()}{draw.choice([' ', ': ', ' is '])}{body} {draw.choice(['today.', 'and so on', ''])}"
-        made += [(text, s, personal and text[s[1]:s[2]] == body) for s in proposals(text) if not personal or s[0] == kind]
+        ends = ["today.", "and so on", ""] + ["## times", "0# ## ##"] * (kind == "local_phone")
+        end = re.sub("#", lambda _: str(draw.randrange(10)), draw.choice(ends))
+        text = f"{draw.choice(['Please note', 'My', 'And', 'In'])} {cue.strip()}{draw.choice([' ', ': ', ' is '])}{body} {end}"
+        made += [(text, s, personal and s[0] == kind and text[s[1]:s[2]] == body) for s in proposals(text)
+                 if not personal or s[0] == kind or text[s[1]:s[2]] != body]
     return made
 
 
 @lru_cache(maxsize=1)
-def span_model(examples: int = 3000, precision: float = 0.98) -> tuple[BoostedTrees, dict[str, float]]:
+def span_model(examples: int = 8000, precision: float = 0.98) -> tuple[BoostedTrees, dict[str, float]]:
     """The trees, and for each kind the lowest threshold that reaches ``precision`` on
     the third of the examples that was not learnt from."""
     made = example_candidates(examples)
@@ -150,23 +184,28 @@ def span_model(examples: int = 3000, precision: float = 0.98) -> tuple[BoostedTr
 
 
 def model_spans(text: str, taken: list[Span], model: BoostedTrees, limits: dict[str, float]) -> list[Span]:
-    """Proposals that the trees select, clear of ``taken`` and of each other."""
+    """Proposals that the trees select, clear of each other and of ``taken``.
+
+    A proposal may hold a taken span whole and go beyond it, as the phone number
+    01.23.45.67.89 does, which begins like an address.
+    """
     if not DIGIT.search(text):
         return []
-    found = proposals(text)
-    if not found:
-        return []
-    chance = model.probability(np.array([features(k, text, a, b) for k, a, b in found], float))
-    likely = sorted((-p, s[1], s) for p, s in zip(chance, found) if p >= limits[s[0]])
+    proposed, likely = proposals(text), []
+    while found := list(islice(proposed, SCORED_AT_ONCE)):
+        chance = model.probability(np.array([features(k, text, a, b) for k, a, b in found], float))
+        likely += [(-p, s[1], s) for p, s in zip(chance, found) if p >= limits[s[0]]]
     if not likely:
         return []
     chosen: list[Span] = []
-    covered = np.zeros(len(text), bool)
+    covered, sure = np.zeros(len(text), bool), np.zeros(len(text) + 2, bool)    # sure: from place 1
     for _, a, b in taken:
-        covered[a:b] = True
-    for *_, span in likely:
-        if not covered[span[1]:span[2]].any():
-            covered[span[1]:span[2]] = True
+        sure[a + 1:b + 1] = True
+    for *_, span in sorted(likely):
+        a, b = span[1:]
+        cuts = sure[a:a + 2].all() or sure[b:b + 2].all() or sure[a + 1:b + 1].all()
+        if not cuts and not covered[a:b].any():
+            covered[a:b] = True
             chosen.append(span)
     order = {k: i for i, k in enumerate(MODEL_KINDS)}
     return sorted(chosen, key=lambda s: (order[s[0]], s[1]))
