@@ -33,6 +33,7 @@ def test_texts_without_language(spark):
     assert sorted(r["doc_id"] for r in keep_identified(docs).collect()) == [0, 4, 5]
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert {r["lang_pred"] for r in identify_languages(unlabelled).collect()} == {"und"}
+    assert sorted(r["doc_id"] for r in keep_identified(unlabelled).collect()) == [0, 4, 5]
     assert identify_languages(docs.limit(0)).count() == 0
 
 

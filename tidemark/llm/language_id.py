@@ -152,8 +152,10 @@ def identify_languages(docs: DataFrame, held_out_fold: int = 2, per_language: in
     ``und`` with score 0, as is everything if no document is labelled. Repeated rows are
     scored alike, extra columns are ignored, and an empty table gives an empty result.
     """
-    network = fit(docs, held_out_fold, per_language)
+    return _identify(docs, fit(docs, held_out_fold, per_language), held_out_fold)
 
+
+def _identify(docs: DataFrame, network: ByteNetwork | None, held_out_fold: int = 2) -> DataFrame:
     def read(texts: list[str | None]) -> dict[str, list]:
         named = [i for i, t in enumerate(texts) if t and network and any(map(str.isalpha, t))]
         label, score = [UNDETERMINED] * len(texts), [0.0] * len(texts)
@@ -181,9 +183,14 @@ def identify_languages(docs: DataFrame, held_out_fold: int = 2, per_language: in
 def keep_identified(docs: DataFrame, min_score: float = 0.0) -> DataFrame:
     """The rows of ``docs``, all columns, whose text has a language of at least ``min_score``.
 
-    Texts without a letter have none. Rows without a doc_id cannot be named and stay.
+    Texts without a letter have none. If no document is labelled there is nothing to learn
+    scores from, and only null texts and those without a letter are dropped. Rows without a
+    doc_id cannot be named and stay.
     """
-    rejected = (identify_languages(docs)
-                .where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score))
-                .select("doc_id").distinct())
+    network = fit(docs)
+    if network:
+        rejected = _identify(docs, network).where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score))
+    else:
+        rejected = docs.where(~F.coalesce(F.col("text").cast("string").rlike(r"\p{L}"), F.lit(False)))
+    rejected = rejected.select("doc_id").distinct()
     return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
