@@ -96,3 +96,11 @@ def test_nearest_vectors(spark):
     got = nearest_vectors(frame, F.col("vec_id") % 50 == 0).collect()
     assert sorted(map(tuple, got)) == expected
     assert nearest_vectors(frame.limit(0), F.lit(True)).count() == 0
+    repeated = frame.union(frame.where("vec_id = 50")).union(frame.where("vec_id = 50"))
+    got = nearest_vectors(repeated, F.col("vec_id") == 50).collect()
+    assert sorted(map(tuple, got)) == [e for e in expected if e[0] == 50]
+    second = frame.where("vec_id = 100").withColumn("vec_id", F.lit(50).cast("long"))
+    got = nearest_vectors(frame.union(second), F.col("vec_id") == 50).collect()
+    score = np.maximum(whole @ whole[50], whole @ whole[100])
+    best = [i for i in np.lexsort((np.arange(400), -score)) if i != 50][:5]
+    assert sorted(map(tuple, got)) == [(50, n + 1, i, score[i]) for n, i in enumerate(best)]

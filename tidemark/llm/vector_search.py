@@ -26,7 +26,7 @@ READ_AT_ONCE = 64
 
 def nearest_in_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
                      k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(query id, vector id, score) of each query's best ``k`` among integer ``vectors``.
+    """(query id, row, score) of each query's best ``k`` rows of integer ``vectors``.
 
     Vectors with the query's own id take no part; ties go to the smaller id.
     """
@@ -45,16 +45,16 @@ def nearest_in_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray
             bound = -np.inf if len(ids) <= k else np.partition(rough, -k)[-k] - 2 * slack
             left = np.flatnonzero((rough >= bound) & (rough > -np.inf))
             left = left[np.argsort(-rough[left], kind="stable")]
-            best_id, best = np.empty(0, np.int64), np.empty(0, np.int64)
+            best_row, best = np.empty(0, np.int64), np.empty(0, np.int64)
             for i in range(0, len(left), READ_AT_ONCE):
                 if len(best) == k and best[-1] > rough[left[i]] + slack:
                     break
                 near = left[i:i + READ_AT_ONCE]
-                best_id = np.concatenate([best_id, ids[near]])
+                best_row = np.concatenate([best_row, near])
                 best = np.concatenate([best, vectors[near] @ query])
-                first = np.lexsort((best_id, -best))[:k]
-                best_id, best = best_id[first], best[first]
-            out += zip([own] * len(best), best_id, best)
+                first = np.lexsort((ids[best_row], -best))[:k]
+                best_row, best = best_row[first], best[first]
+            out += zip([own] * len(best), best_row, best)
     found = np.array(out, np.int64).reshape(-1, 3)
     return found[:, 0], found[:, 1], found[:, 2]
 
@@ -67,7 +67,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFra
     Vectors that are null, empty or hold a null or non-finite component take no part, nor
     do rows without a vec_id; queries are compared with vectors of their own length. Rows
     with the query's vec_id are not its results; other repeated rows count as often as
-    they come. Extra columns are ignored, and an empty table gives an empty result.
+    they come. A repeated query row asks once. If one vec_id has several query vectors, each
+    row counts once, with its best score against any of them. Extra columns are ignored, and an empty table gives an empty result.
     """
 
     def finite(x: Column) -> Column:
@@ -85,15 +86,18 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFra
                 F.explode(F.sequence(F.lit(0), F.lit(m - 1))).alias(other)]
 
     data = usable.select("dims", "vec_id", "v", *dealt("block", blocks, "query_block", query_blocks))
-    asks = usable.where("_query").select("dims", "vec_id", "v", *dealt("query_block", query_blocks, "block", blocks))
+    asked_once = usable.where("_query").select("dims", "vec_id", "v").distinct()
+    asks = asked_once.select("dims", "vec_id", "v", *dealt("query_block", query_blocks, "block", blocks))
     key = ["dims", "block", "query_block"]
 
     def run(rows: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         if not len(rows) or not len(wanted):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-        found = nearest_in_block(rows["vec_id"].to_numpy(), np.stack(rows["v"]),
-                                 wanted["vec_id"].to_numpy(), np.stack(wanted["v"]), k)
-        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), found)))
+        ids = rows["vec_id"].to_numpy()
+        found = nearest_in_block(ids, np.stack(rows["v"]), wanted["vec_id"].to_numpy(), np.stack(wanted["v"]), k)
+        best = pd.DataFrame(dict(zip(("query_id", "row", "score"), found)))
+        best = best.groupby(["query_id", "row"], as_index=False)["score"].max()
+        return best.assign(vec_id=ids[best["row"]])[["query_id", "vec_id", "score"]]
 
     near = data.groupBy(*key).cogroup(asks.groupBy(*key)).applyInPandas(
         run, "query_id long, vec_id long, score long")
