@@ -1,4 +1,4 @@
-"""Remove passages that occur more than once, by prefix-free parsing.
+"""Remove passages that occur more than once, by sorting the text around shared anchors.
 
 A 400-byte string counts as repeated if it also starts anywhere else. Sorting every
 suffix of the corpus would find these strings, but most positions need no look:
