@@ -18,7 +18,8 @@ from tidemark.llm.piece_tokenizer import decode_documents, encode_documents
 from tidemark.llm.vector_search import nearest_vectors
 
 TEXTS = ["The river's 3 stones, BRIGHT windows!", None, "", "straße ÉTÉ naïve... ok?!", "é <|endoftext|> ΟΔΟΣ", "a  b\n\tc",
-         "word " * 5000, "日本語 text", "x" * 3000, "a" + " " * 20_000 + "b"]
+         "word " * 5000, "日本語 text", "x" * 3000, "a" + " " * 20_000 + "b",
+         "page\x1ctwo \x1d three\x1e\x1f\x85four\u2028five\xa0six \x1f"]
 
 
 @pytest.fixture(scope="module")

@@ -32,6 +32,9 @@ TASK_TOKENS = 8_000_000
 TASK_PIECES = 100_000
 REPACK_BELOW = 0.95        # share of its tokens below which a sequence is packed again
 CACHED_WORDS = 1_200_000
+# Python counts these as white space, tokenizers do not.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+WORD = regex.compile(rf"[\S{SEPARATORS}]+")
 
 
 @dataclass(frozen=True)
@@ -127,7 +130,8 @@ class WordIds(dict):
     def of_text(self, text: str) -> bytes:
         if not self.apart:
             return self._full(text)
-        return b"".join([self[word] for word in text.split()])
+        words = WORD.findall(text) if any(c in text for c in SEPARATORS) else text.split()
+        return b"".join([self[word] for word in words])
 
 
 @lru_cache(maxsize=1)
