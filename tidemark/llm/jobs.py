@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (exact_dedup, language_id, packing, perspectives, piece_tokenizer,
-                          pii, repeated_passages, secrets, simhash_dedup, vector_search)
+from tidemark.llm import (clustering, exact_dedup, language_id, packing, perspectives, piece_tokenizer,
+                          pii, ranked_search, repeated_passages, secrets, simhash_dedup, toxicity, vector_search)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -75,3 +75,18 @@ def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     encoded = piece_tokenizer.encode_documents(_table(spark, tables_dir, "documents"), model)
     return piece_tokenizer.decode_documents(encoded, model).select(
         "doc_id", F.size("ids").alias("n_ids"), "ids", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def benchmark_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's toxicity, learnt from four fifths of the labels."""
+    return toxicity.score_toxicity(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The embeddings in 40 clusters."""
+    return clustering.cluster_vectors(_table(spark, tables_dir, "embeddings"))
