@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from tidemark.llm.blocks import join_groups
 from tidemark.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tidemark.llm.repeated_passages import remove_repeated_passages
 from tidemark.llm.simhash_dedup import drop_near_duplicates, gray_rank, linked_rows, simhash_components
@@ -114,3 +115,10 @@ def test_empty_tables(spark):
     empty = frame(spark, [])
     for operator in (exact_duplicates, drop_exact_duplicates, simhash_components, remove_repeated_passages):
         assert operator(empty).count() == 0
+
+
+def test_large_groups_are_joined_in_parts(spark):
+    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, null, if(id % 3 = 1, 7, id)) as key")
+    facts = rows.groupBy("key").count().selectExpr("key", "count as n", "key * 2 as twice")
+    joined = join_groups(rows, facts, ["key"], "n", 30_000, ["id"])
+    assert joined.where("twice = key * 2 and n = if(key = 7, 10000, 1)").count() == joined.count() == 20_000

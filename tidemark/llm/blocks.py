@@ -1,5 +1,4 @@
-"""Deal groups of rows to tasks so that every two rows of a group meet in some task,
-however large the group."""
+"""Groups of rows that may be too large for one task: dealing them out, and joining them."""
 
 from __future__ import annotations
 
@@ -10,8 +9,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+PARTS = 1000        # no task of a join gets much more than this part of all rows
+
+
+def join_groups(rows: DataFrame, facts: DataFrame, key: list[str], count: str, total: int, spread_by: list[str]) -> DataFrame:
+    """``rows`` with the columns of their group from ``facts``, which has one row per group.
+
+    ``count`` is the column of ``facts`` with the group's number of rows, and ``total`` the
+    number of all rows. Groups of more than a thousandth of them are joined in parts. There
+    are at most a thousand such groups, so their keys are broadcast.
+    """
+    parts = F.greatest(F.ceil(F.col(count) * PARTS / max(1, total)), F.lit(1)).cast("int")
+    large = facts.select(*key, parts.alias("_parts")).where("_parts > 1")
+    split = facts.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return (rows.join(F.broadcast(large), key, "left")
+                .withColumn("_part", F.pmod(F.xxhash64(*spread_by), F.coalesce("_parts", F.lit(1))).cast("int"))
+                .drop("_parts").join(split, [*key, "_part"]).drop("_part"))
+
+
 def deal_groups(rows: DataFrame, key: list[str], spread_by: Column, block_rows: int) -> DataFrame:
-    """``rows`` partitioned and sorted by a new column ``task``.
+    """Deal groups to tasks so that every two rows of a group meet in some task.
+
+    Returns ``rows`` partitioned and sorted by a new column ``task``.
 
     Groups of up to ``block_rows`` rows are one task. Larger ones are cut into blocks by a
     hash of ``spread_by``, and every pair of blocks is a task.

@@ -63,9 +63,13 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What is left of each document without its repeated passages, as a digest."""
+    """What is left of each document without its repeated passages, as a digest and as text.
+
+    A passage may end within a character; what is left of it reads as a replacement character.
+    """
     kept = repeated_passages.remove_repeated_passages(_table(spark, tables_dir, "documents"))
-    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                       F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

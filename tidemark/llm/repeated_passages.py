@@ -26,10 +26,10 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.blocks import deal_groups, whole_tasks
+from tidemark.llm.blocks import deal_groups, join_groups, whole_tasks
 from tidemark.session import ensure_checkpoint_dir
 
 FACTOR = 0x9E3779B97F4A7C15         # odd, so it has an inverse modulo 2**64
@@ -111,14 +111,19 @@ def repeated_reach(group: np.ndarray, before: np.ndarray, after: np.ndarray, n_b
 
 
 def _stored(docs: DataFrame) -> DataFrame:
-    """(row, doc_id, body): texts as compressed bytes under a key of id and text."""
+    """(row, id, doc_id, body): texts as compressed bytes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=3).compress
         for batch in batches:
             body = pa.array([pack((t.as_py() or "").encode("utf-8", "replace")) for t in batch.column(2)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), body], ["row", "doc_id", "body"])
 
-    return _keyed(docs).mapInArrow(run, "row long, doc_id long, body binary")
+    return _keyed(docs).mapInArrow(run, "row long, doc_id long, body binary").withColumn("id", _id())
+
+
+def _id() -> Column:
+    """With ``row``, a hash of id and text, the key of a document. -1 stands for no id."""
+    return F.coalesce("doc_id", F.lit(-1))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -128,17 +133,18 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _triggers(docs: DataFrame, phrase: int, length: int) -> DataFrame:
-    """Every trigger: its row and place, its hash, that of its surroundings, and their size."""
+    """Every trigger: its document and place, its hash, that of its surroundings, and their size."""
     width = length - phrase
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh64_intdigest
         for batch in batches:
-            rows, places, grams, entries, sizes = [], [], [], [], []
-            for row, text in zip(batch.column(0).to_pylist(), batch.column(2)):
+            rows, ids, places, grams, entries, sizes = [], [], [], [], [], []
+            for row, doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 data = (text.as_py() or "").encode("utf-8", "replace")
                 found = trigger_places(np.frombuffer(data, np.uint8), phrase, length).tolist()
                 rows += [row] * len(found)
+                ids += [doc_id] * len(found)
                 places += found
                 for p in found:
                     start, end = max(0, p - width), min(len(data), p + phrase + width)
@@ -146,16 +152,17 @@ def _triggers(docs: DataFrame, phrase: int, length: int) -> DataFrame:
                     entries.append(digest(data[start:end], p - start))
                     sizes.append((p - start) * (width + 1) + end - p - phrase)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(rows, pa.int64()), pa.array(places, pa.int64()),
+                [pa.array(rows, pa.int64()), pa.array(ids, pa.int64()), pa.array(places, pa.int64()),
                  pa.array(np.array(grams, np.uint64).view(np.int64)), pa.array(np.array(entries, np.uint64).view(np.int64)),
-                 pa.array(sizes, pa.int32())], ["row", "place", "gram", "entry", "size"])
+                 pa.array(sizes, pa.int32())], ["row", "doc_id", "place", "gram", "entry", "size"])
 
-    return _keyed(docs).mapInArrow(run, "row long, place long, gram long, entry long, size int")
+    found = _keyed(docs).mapInArrow(run, "row long, doc_id long, place long, gram long, entry long, size int")
+    return found.withColumn("id", _id()).drop("doc_id")
 
 
 def _surroundings(docs: DataFrame, entries: DataFrame, phrase: int, width: int) -> DataFrame:
     """The bytes before (nearest first) and after one occurrence of each entry."""
-    wanted = entries.groupBy("at.row").agg(F.collect_list(F.struct("at.place", "gram", "entry", "copies")).alias("wanted"))
+    wanted = entries.groupBy("at.row", "at.id").agg(F.collect_list(F.struct("at.place", "gram", "entry", "copies")).alias("wanted"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
@@ -172,12 +179,12 @@ def _surroundings(docs: DataFrame, entries: DataFrame, phrase: int, width: int)
             kinds = [pa.int64()] * 3 + [pa.binary()] * 2
             yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(out.values(), kinds)], list(out))
 
-    return (_stored(docs).join(wanted, "row").select("body", "wanted")
+    return (_stored(docs).join(wanted, ["row", "id"]).select("body", "wanted")
                 .mapInArrow(run, "gram long, entry long, copies long, before binary, after binary"))
 
 
 def _compared(surroundings: DataFrame, width: int) -> DataFrame:
-    """(gram, entry, back, ahead): how far repeated strings reach around each entry."""
+    """(gram, entry, back, ahead, copies): how far repeated strings reach around each entry."""
     def matrix(texts: pd.Series) -> np.ndarray:
         return np.frombuffer(b"".join([t.ljust(width, b"\0") for t in texts]), np.uint8).reshape(-1, width)
 
@@ -188,12 +195,12 @@ def _compared(surroundings: DataFrame, width: int) -> DataFrame:
                 rows["before"].map(len).to_numpy(), rows["after"].map(len).to_numpy(), rows["copies"].to_numpy())
             found = back >= 0
             yield pd.DataFrame({"gram": rows["gram"][found], "entry": rows["entry"][found],
-                                "back": back[found], "ahead": ahead[found]})
+                                "back": back[found], "ahead": ahead[found], "copies": rows["copies"][found]})
 
     return (deal_groups(surroundings, ["gram"], F.col("entry"), BLOCK_ROWS)
             .select("task", "gram", "entry", "copies", "before", "after")
-            .mapInPandas(run, "gram long, entry long, back long, ahead long")
-            .groupBy("gram", "entry").agg(F.max("back").alias("back"), F.max("ahead").alias("ahead")))
+            .mapInPandas(run, "gram long, entry long, back long, ahead long, copies long")
+            .groupBy("gram", "entry").agg(*[F.max(c).alias(c) for c in ("back", "ahead", "copies")]))
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 400, phrase: int = 200) -> DataFrame:
@@ -208,19 +215,21 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, phrase: int = 2
     width = length - phrase
     triggers = _triggers(docs, phrase, length)
     again = (triggers.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min("entry").alias("a"), F.max("entry").alias("b"))
-                     .where("n > 1").select("gram", (F.col("a") != F.col("b")).alias("mixed")))
-    seen = triggers.join(again, "gram").checkpoint(eager=True)
+                     .where("n > 1").select("gram", "n", (F.col("a") != F.col("b")).alias("mixed")).checkpoint(eager=True))
+    total = again.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    seen = join_groups(triggers, again, ["gram"], "n", total, ["row", "place"]).drop("n").checkpoint(eager=True)
 
     entries = (seen.where("mixed").groupBy("gram", "entry")
-                   .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "place")).alias("at")))
-    reach = _compared(_surroundings(docs, entries, phrase, width), width)
+                   .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "id", "place")).alias("at")))
+    reach = _compared(_surroundings(docs, entries, phrase, width), width).checkpoint(eager=True)
     in_full = seen.where("not mixed").select(
-        "row", "place", F.floor(F.col("size") / (width + 1)).alias("back"), F.pmod("size", F.lit(width + 1)).alias("ahead"))
-    spans = (seen.where("mixed").join(reach, ["gram", "entry"]).select("row", "place", "back", "ahead")
+        "row", "id", "place", F.floor(F.col("size") / (width + 1)).alias("back"), F.pmod("size", F.lit(width + 1)).alias("ahead"))
+    spans = (join_groups(seen.where("mixed"), reach, ["gram", "entry"], "copies", total, ["row", "place"])
+                 .select("row", "id", "place", "back", "ahead")
                  .union(in_full.where(F.col("back") + F.col("ahead") >= width))
-                 .select("row", (F.col("place") - F.col("back")).alias("start"),
+                 .select("row", "id", (F.col("place") - F.col("back")).alias("start"),
                          (F.col("place") + phrase + F.col("ahead")).alias("end"))
-                 .groupBy("row").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans")))
+                 .groupBy("row", "id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
@@ -239,5 +248,5 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, phrase: int = 2
             columns = [pa.array([o[i] for o in out], k) for i, k in enumerate(kinds)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return (_stored(docs).join(spans, "row", "left").select("doc_id", "body", "spans")
+    return (_stored(docs).join(spans, ["row", "id"], "left").select("doc_id", "body", "spans")
             .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
