@@ -69,8 +69,11 @@ def test_stream_stops_and_restarts_without_loss(spark):
     batch_run = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
     batch_run.run(feed)
     for table in ("staging", "dim_customer", "fact_churn", "control_table"):
-        assert normalise([tuple(r) for r in wh.table(table).collect()]) == \
-            normalise([tuple(r) for r in batch_run.table(table).collect()]), table
+        # Churn keys are distinct but depend on partitioning.
+        assert normalise([tuple(r) for r in wh.table(table).drop("churn_key").collect()]) == \
+            normalise([tuple(r) for r in batch_run.table(table).drop("churn_key").collect()]), table
+    keys = wh.table("fact_churn").select("churn_key")
+    assert keys.distinct().count() == keys.count()
     assert sorted(wh.completed_batches()) == [B1, B2, B3]
 
 

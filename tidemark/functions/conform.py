@@ -17,9 +17,12 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def stripped(c: Column) -> Column:
     """Text without white space at either end, tabs and line ends included."""
-    return F.regexp_replace(c, r"\A\s+|\s+\z", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def is_blank(c: Column) -> Column:

@@ -123,3 +123,28 @@ def scd2_load(dim: DataFrame, rows: DataFrame, run_date: dt.date | None = None,
     cols = S.CUSTOMER_COLUMNS + [unit, closed_column(unit)]
     return (expired.select(*cols).unionByName(opened.select(*cols)), opened.select(*cols),
             changes)
+
+
+def reopened_versions(dim: DataFrame, before: DataFrame, unit_id: str, unit: str = S.BATCH_ID) -> DataFrame:
+    """The current versions as if the last unit had never been loaded.
+
+    Versions that it opened are left out. Those that it closed are current again, with the
+    end date they have in ``before``, the dimension before the run, or an open one if the
+    same run opened them. ``dim`` holds the units that opened and closed each version.
+    """
+    closed = closed_column(unit)
+    kept = dim.where(F.coalesce(F.col(unit) != unit_id, F.lit(True)))
+    old = before.select("customer_key", F.col("enddate").alias("_old_end"))
+    reopened = (kept.where(F.col(closed) == unit_id).join(old, "customer_key", "left")
+                    .withColumn("enddate", F.coalesce("_old_end", F.lit(S.OPEN_END)))
+                    .withColumn("iscurrent", F.lit(True)).withColumn(closed, F.lit(None).cast("string")))
+    return kept.where("iscurrent").unionByName(reopened.select(*kept.columns))
+
+
+def version_history(rows: DataFrame, unit: str = S.BATCH_ID) -> DataFrame:
+    """The whole dimension from the staged rows of all units, with keys from 1.
+
+    Each run of units in which a customer's latest state stays the same is one version.
+    """
+    none = rows.sparkSession.createDataFrame([], S.CUSTOMER_SCHEMA)
+    return new_versions(attribute_changes(latest_state(rows, unit), none, unit), 0, unit=unit).select(*S.CUSTOMER_COLUMNS)

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from tidemark import schema as S
 from tidemark.functions.clock import batch_id_for
 from tidemark.functions.conform import to_int_or_null
+from tidemark.operators.scd2 import version_history
 from tidemark.operators.units import unit_maxima
 from tidemark.operators.watermark import watermark_of
+from tidemark.plans.staging import staged_rows
 from tidemark.plans.warehouse import UNIT, Warehouse
 from tidemark.session import new_workspace
 from tidemark.sources.tables import TableSet
@@ -94,6 +96,38 @@ def run_incremental_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.control()
 
 
+def backfill_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the rows that the watermarks passed over as too old; returns them as staged.
+
+    Daily loads only take rows newer than those before, so a row that lands late is lost to
+    staging, dimensions and fact until this job brings it in.
+    """
+    wh, t = open_warehouse(spark, tables_dir, "backfill")
+    wh.run(t.churn_landing)
+    report = wh.backfill(t.churn_landing, RUN_DATE)
+    return wh.appended("staging", only=[report.run_id]).select(*S.STAGING_COLUMNS)
+
+
+def undo_last_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every batch and take the last one back out; returns the customer dimension."""
+    wh, t = open_warehouse(spark, tables_dir, "undo")
+    wh.run(t.churn_landing)
+    wh.undo_last_load()
+    return wh.table("dim_customer")
+
+
+def rebuild_customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the customer dimension from all landed batches, with every version.
+
+    A refresh loads all batches as one and so keeps one version per customer. This gives the
+    versions that loading the batches one after another would, keys restarting at 1.
+    """
+    rows = staged_rows(TableSet(spark, tables_dir).churn_landing, S.WATERMARK_FLOOR)
+    path = new_workspace(spark, "history") + "/dim_customer"
+    version_history(rows).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def table_summary(wh: Warehouse) -> DataFrame:
     """Row count per warehouse table and the greatest watermark stored for its name."""
     spark = wh.spark
@@ -211,7 +245,6 @@ def rebuild_dim_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     the same step.
     """
     from tidemark.operators.dimensions import new_members
-    from tidemark.plans.staging import staged_rows
     t = TableSet(spark, tables_dir)
     rows = staged_rows(t.churn_landing.withColumn(UNIT, F.lit(RUN_BATCH)), S.WATERMARK_FLOOR, [RUN_BATCH])
     members = rows.select(*[to_int_or_null(F.col(c)).alias(c) if c == "zip_code" else F.col(c)

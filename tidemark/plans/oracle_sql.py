@@ -240,7 +240,7 @@ PROFILE_LANDING_SQL = " UNION ALL ".join(
 
 # Per-batch staging when batches load in ascending order: the watermark before a
 # batch is the greatest of the stored one and every valid stamp of earlier batches.
-_PER_BATCH = (
+_STAGED_BY_BATCH = (
     f"WITH {CONFORMED_CTE}, {WM_CTE}, valid AS (SELECT * FROM conformed WHERE len(invalid_columns) = 0), "
     "b AS (SELECT DISTINCT batch_id FROM churn_landing), "
     "per AS (SELECT b.batch_id, MAX(v.record_modified) AS m FROM b LEFT JOIN valid v USING (batch_id) "
@@ -250,9 +250,27 @@ _PER_BATCH = (
     "GREATEST((SELECT w FROM wm), COALESCE(MAX(m) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING "
     "AND CURRENT ROW), TIMESTAMP '1900-01-01')) AS w_after FROM per), "
     f"staged AS (SELECT DISTINCT {STAGING_COLS}, v.batch_id FROM valid v JOIN before USING (batch_id) "
-    "WHERE v.record_modified > before.w_before), "
+    "WHERE v.record_modified > before.w_before)")
+_PER_BATCH = (
+    _STAGED_BY_BATCH + ", "
     "counts AS (SELECT b.batch_id, COUNT(s.batch_id) AS staged FROM b LEFT JOIN staged s USING (batch_id) "
     "GROUP BY b.batch_id) ")
+BACKFILL_SQL = (_STAGED_BY_BATCH + f" SELECT {STAGING_COLS} FROM valid WHERE record_modified > TIMESTAMP '1900-01-01' "
+                f"EXCEPT SELECT {STAGING_COLS} FROM staged")
+# Versions over all batches, loaded into empty tables; keys follow batch and customer.
+_ATTRS = ", ".join(S.CUSTOMER_ATTRIBUTES)
+CUSTOMER_HISTORY_SQL = (
+    _STAGED_BY_BATCH.replace(WM_CTE, "wm AS (SELECT TIMESTAMP '1900-01-01' AS w)")
+    + f", states AS (SELECT customerid, batch_id, {_ATTRS} FROM staged WHERE customerid IS NOT NULL QUALIFY ROW_NUMBER() "
+    "OVER (PARTITION BY customerid, batch_id ORDER BY record_modified DESC, "
+    + ", ".join(f"{c} DESC NULLS LAST" for c in S.CUSTOMER_ATTRIBUTES) + ") = 1), "
+    "opened AS (SELECT *, CAST(strptime(left(batch_id, 8), '%Y%m%d') AS DATE) AS effectivedate FROM states "
+    "WINDOW w AS (PARTITION BY customerid ORDER BY batch_id) QUALIFY LAG(batch_id) OVER w IS NULL OR "
+    + " OR ".join(f"{c} IS DISTINCT FROM LAG({c}) OVER w" for c in S.CUSTOMER_ATTRIBUTES)
+    + ") "
+    f"SELECT ROW_NUMBER() OVER (ORDER BY batch_id, customerid) AS customer_key, customerid, {_ATTRS}, effectivedate, "
+    "COALESCE(LEAD(effectivedate) OVER w, DATE '9999-12-31') AS enddate, LEAD(batch_id) OVER w IS NULL AS iscurrent "
+    "FROM opened WINDOW w AS (PARTITION BY customerid ORDER BY batch_id)")
 CATCH_UP_SQL = (_PER_BATCH + "SELECT CAST(ROW_NUMBER() OVER (ORDER BY c.batch_id) AS INTEGER) AS iteration, "
                 "c.batch_id, c.staged, bf.w_after AS watermark FROM counts c JOIN before bf USING (batch_id)")
 RECONCILE_SQL = (_PER_BATCH + ", landed AS (SELECT batch_id, COUNT(*) AS landed, COUNT(*) FILTER (WHERE "
@@ -309,6 +327,8 @@ ORACLE_SQL: dict[str, str] = {
     "merge_duplicate_locations": MERGE_LOCATIONS_SQL,
     "profile_landing_columns": PROFILE_LANDING_SQL,
     "catch_up_backlog": CATCH_UP_SQL,
+    "backfill_late_rows": BACKFILL_SQL,
+    "rebuild_customer_history": CUSTOMER_HISTORY_SQL,
     "reconcile_batch_counts": RECONCILE_SQL,
     "run_incremental_batches": INCREMENTAL_CONTROL_SQL,
     "churn_by_tenure_band": STAGED_WITH + trend_jobs.CHURN_BY_TENURE_BAND,

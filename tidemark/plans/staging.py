@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import schema as S
+from tidemark.functions.clock import ntz_literal
 from tidemark.functions.conform import conform
 from tidemark.operators.units import select_newer, unit_maxima, watermarks_before
 from tidemark.sources.tables import spread
@@ -45,3 +46,16 @@ def newer_rows(valid: DataFrame, watermark: dt.datetime, batch_ids: list[str] |
     maxima = unit_maxima(valid)
     before, _ = watermarks_before(batch_ids, maxima, watermark)
     return select_newer(valid, before).distinct()
+
+
+def missing_rows(valid: DataFrame, staged: DataFrame) -> DataFrame:
+    """Distinct stamped rows of ``valid`` that equal no staged row; nulls are equal.
+
+    Only staged rows within the span of stamps of ``valid`` are read.
+    """
+    first, last = valid.agg(F.min(S.STAMP), F.max(S.STAMP)).first()
+    if last is None:
+        return valid.limit(0)
+    offered = valid.where(F.col(S.STAMP) > ntz_literal(S.WATERMARK_FLOOR)).select(*S.STAGING_COLUMNS)
+    known = staged.where(F.col(S.STAMP).between(ntz_literal(first), ntz_literal(last))).select(*S.STAGING_COLUMNS)
+    return offered.subtract(known)

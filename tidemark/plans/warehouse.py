@@ -13,8 +13,10 @@ Layout under one root folder (any Hadoop path shared by the cluster):
   complete one is current.
 * ``_runs/<run>``: the landed row count of each new batch, the batches that each table
   has to load, and a marker once the run is complete or has ended early as asked.
-* ``_generations/<name>``: names the folder that a refresh built. The newest one holds all
-  of the tables above; those before it stay readable.
+* ``_generations/<name>``: names the folder that a refresh or an undone load built. The
+  newest one is current; those before it stay readable. After a refresh it holds all of the
+  tables above. After an undone load its ``_below`` file names the folder before it and the
+  batch to leave out: the other rows are read from there in place.
 
 Tables loaded before the warehouse existed are read in place as the base state.
 
@@ -25,10 +27,14 @@ any write resumes at the first step without its watermark, and a completed batch
 never loaded again. Resuming while rows are still to be staged needs the same landed
 rows: the run stops with an error if some are missing. A run that ended early, after
 staging for example, hands the batches its later tables lack to the next run.
+
+Rows that the watermarks passed over load as a run of their own, named after the last batch
+(``<batch>_late001``), which moves no watermark and changes no current customer version.
 """
 
 from __future__ import annotations
 
+import copy
 import datetime as dt
 import time
 import uuid
@@ -42,11 +48,11 @@ from tidemark.functions.conform import to_int_or_null
 from tidemark.operators.dimensions import member_key_lookup, new_members
 from tidemark.operators.facts import customer_key_at_unit, fact_rows, keyed_facts
 from tidemark.operators.keys import max_key
-from tidemark.operators.scd2 import closed_column, scd2_load
+from tidemark.operators.scd2 import closed_column, reopened_versions, scd2_load
 from tidemark.operators.units import select_newer, unit_maxima, watermarks_before
 from tidemark.operators.watermark import upsert_watermark, watermark_of
 from tidemark.functions.conform import conform
-from tidemark.plans.staging import newer_rows, quarantined, valid_rows
+from tidemark.plans.staging import missing_rows, newer_rows, quarantined, valid_rows
 from tidemark.sources.tables import spread
 
 BASE_BATCH = "00000000000000"
@@ -110,8 +116,11 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, base: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.home = self.root = root.rstrip("/")
-        self.base = base or {}
+        self.base = self._given = base or {}
+        self._below: Warehouse | None = None        # older tables read in place, all but
+        self._undone = ""                           # this batch
         self._backlog: list[str] | None = None      # batches that load as one, if any
+        self._late = False                          # whether the run loads late rows
         jvm = spark._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -119,7 +128,20 @@ class Warehouse:
             self._switch_to(generations[-1])
 
     def _switch_to(self, generation: str) -> None:
+        """Make a generation current; "." is the home folder."""
+        self._below, self._undone = None, ""
+        if generation == ".":
+            self.root, self.base = self.home, self._given
+            return
         self.root, self.base = f"{self.home}/{generation}", {}
+        if self._exists(self._p("_below")):
+            older, self._undone = self._read_text(self._p("_below")).split()
+            below = copy.copy(self)
+            below._switch_to(older)
+            self._below = below
+
+    def _new_generation(self) -> str:
+        return f"g{len(self._children(f'{self.home}/_generations')) + 1:06d}-{uuid.uuid4().hex[:8]}"
 
     # ------------------------------------------------------------------ files
     def _p(self, *parts: str) -> str:
@@ -173,7 +195,10 @@ class Warehouse:
         """An append-only table with its ``batch_id``; base rows carry the base batch id."""
         schema = APPENDED_SCHEMAS[name]
         cols = APPENDED_COLUMNS[name]
-        base = self._base(name, schema).select(*cols).withColumn(UNIT, F.lit(BASE_BATCH))
+        if self._below:
+            base = self._below.appended(name).where(F.col(UNIT) != self._undone)
+        else:
+            base = self._base(name, schema).select(*cols).withColumn(UNIT, F.lit(BASE_BATCH))
         path = self._p(name)
         if self._exists(path):
             stored = self.spark.read.schema(f"{schema}, {UNIT} string").parquet(path)
@@ -198,6 +223,9 @@ class Warehouse:
         base = (self._base("dim_customer", S.CUSTOMER_SCHEMA).select(*S.CUSTOMER_COLUMNS)
                     .withColumn(UNIT, F.lit(None).cast("string"))
                     .withColumn(CLOSED, F.lit(None).cast("string")))
+        if self._below:
+            of_undone = (F.col(UNIT) == self._undone) | (F.col(CLOSED) == self._undone)
+            base = self._below.customers().where(~F.coalesce(of_undone, F.lit(False)))
         versions = [v for v in self._versions("dim_customer") if before is None or v < before]
         if not versions:
             return base
@@ -245,8 +273,17 @@ class Warehouse:
     def completed_batches(self) -> list[str]:
         """Batches taken in by runs that are complete or ended as asked, ascending."""
         runs = self._children(self._p("_runs"))
-        return sorted(b for run in runs if self._marked(run, "_COMPLETE") or self._marked(run, "_ENDED_EARLY")
-                      for b in {*self._new_batches(run), *self._merged_batches(run)})
+        below = set(self._below.completed_batches()) - {self._undone} if self._below else set()
+        return sorted(below | {b for run in runs if self._marked(run, "_COMPLETE") or self._marked(run, "_ENDED_EARLY")
+                               for b in {*self._new_batches(run), *self._merged_batches(run)}})
+
+    def _loads(self) -> dict[str, tuple[Warehouse, str]]:
+        """Every load that can be undone, oldest first, with the folder and run that hold it."""
+        found = {b: load for b, load in self._below._loads().items() if b != self._undone} if self._below else {}
+        for run in self._children(self._p("_runs")):
+            if self._marked(run, "_COMPLETE") or self._marked(run, "_ENDED_EARLY"):
+                found |= {b: (self, run) for b in self._table_batches(run, "staging")}
+        return dict(sorted(found.items()))
 
     def _merged_batches(self, run: str) -> list[str]:
         """The landed batches that a refresh loaded as one."""
@@ -324,15 +361,17 @@ class Warehouse:
         latest = self._unfinished_run()
         if latest and not self._marked(latest, "_ENDED_EARLY"):
             if not self._step_done(latest, STEP_OF["staging"]):
+                if self._marked(latest, "late"):
+                    raise ValueError(f"load {latest} of late rows is unfinished; run backfill again")
                 self._require_rows(latest, landing)
             stop_after = self._carry(latest, landing, run_date, until, stop_after, report)
             if stop_after == 0:
                 return report
             latest = None if self._marked(latest, "_COMPLETE") else latest
 
-        counts = _row_counts(landing if batch_ids is None else landing.where(F.col(UNIT).isin(batch_ids)))
-        counts = {b: counts.get(b, 0) for b in batch_ids or counts}
         done = self.completed_batches()
+        counts = _row_counts(self.not_loaded(landing if batch_ids is None else landing.where(F.col(UNIT).isin(batch_ids))))
+        counts = {b: counts.get(b, 0) for b in batch_ids or counts}
         last = done[-1] if done else BASE_BATCH
         report.late_batches = sorted(set(counts) - set(done) - {b for b in counts if b > last})
         counts = {b: n for b, n in counts.items() if b > last}
@@ -344,6 +383,90 @@ class Warehouse:
         report.skipped = report.run_id is None
         return report
 
+    def not_loaded(self, landing: DataFrame) -> DataFrame:
+        """The landed rows of batches that were never loaded.
+
+        Batches are told apart by folder, so those of landed files are not read otherwise.
+        """
+        done = self.completed_batches()
+        return landing.where(~F.col(UNIT).isin(done)) if done else landing
+
+    def backfill(self, landing: DataFrame, run_date: dt.date | None = None,
+                 stop_after: int | None = None) -> RunReport:
+        """Load the valid landed rows that staging lacks, beside the watermarks.
+
+        These are late rows, whose stamps were not newer than the watermark when their batch
+        loaded. They are staged once each, their missing locations and services are added,
+        and those with a customer become facts. A late row is older than what is known of its
+        customer, so it opens a version only for customers without a current one, dated
+        ``run_date`` (by default the date of the last batch). No watermark moves. The rows
+        are kept under the id in the report; a second call finds none.
+
+        Landed batches that were never loaded are left to :meth:`run`. An unfinished
+        backfill goes on where it stopped, with the same landed rows.
+        """
+        run = self._unfinished_run()
+        if run and not self._marked(run, "late"):
+            raise ValueError(f"run {run} is unfinished; finish it before loading late rows")
+        if not run:
+            last = self.last_completed_batch()
+            run = f"{last}_late{sum(b.startswith(f'{last}_late') for b in self._loads()) + 1:03d}"
+            self._write_text(self._p("_runs", run, "late"), "")
+            for table, *_ in STEPS:
+                self._write_text(self._p("_runs", run, f"{table}.batches"), run)
+            self._write_text(self._p("_runs", run, "batches"), "")
+        report = RunReport(run_id=run)
+        self._one_batch = self._prejoined = False
+        loaded = landing.where(F.col(UNIT).isin(self.completed_batches()))
+        self._carry(run, loaded, run_date, STEPS[-1][0], stop_after, report)
+        return report
+
+    def undo_last_load(self) -> str:
+        """Take the last loaded batch, or the last backfill, back out; returns its id.
+
+        Every table is then as it was before that batch: rows and members it added are gone,
+        customer versions it closed are current again with their old end date, and the
+        watermarks are the old ones, except the extract cursor, as the batch stays landed. It
+        can be loaded again. Nothing is deleted or copied but the current customer versions:
+        one marker file switches to a folder that reads all other rows in place.
+        """
+        if unfinished := self._unfinished_run():
+            raise ValueError(f"run {unfinished} is unfinished; finish it before undoing a load")
+        loads = self._loads()
+        if not loads:
+            raise ValueError("no load to undo")
+        batch, (owner, run) = list(loads.items())[-1]
+        if owner._marked(run, "merged") or owner._marked(run, "as_one"):
+            raise ValueError(f"{batch} was loaded as one with other batches")
+        control = owner._control_before(batch, run)
+        cursor = watermark_of(self.control(), S.EXTRACT_CURSOR)
+        if cursor > watermark_of(control, S.EXTRACT_CURSOR):
+            control = upsert_watermark(control, S.EXTRACT_CURSOR, cursor)
+        current = reopened_versions(self.customers(), owner.customers(before=run), batch, UNIT)
+
+        generation = self._new_generation()
+        fresh = Warehouse(self.spark, f"{self.home}/{generation}")
+        fresh._write_control(control, f"{BASE_BATCH}_00")
+        current.write.partitionBy("iscurrent").parquet(fresh._p("dim_customer", f"v={BASE_BATCH}"))
+        older = "." if self.root == self.home else self.root.rsplit("/", 1)[1]
+        fresh._write_text(fresh._p("_below"), f"{older} {batch}")
+        self._write_text(f"{self.home}/_generations/{generation}", "")
+        self._switch_to(generation)
+        return batch
+
+    def _control_before(self, batch: str, run: str) -> DataFrame:
+        """The control table as it was before one batch of a run."""
+        control = self.control(before=f"{run}_01")
+        earlier = {table: [b for b in self._table_batches(run, table) if b < batch] for table, *_ in STEPS}
+        if any(earlier.values()):
+            maxima = unit_maxima(self.appended("staging", only=sorted({b for units in earlier.values() for b in units})))
+            for table, target, _ in STEPS:
+                start = watermark_of(control, target)
+                _, reached = watermarks_before(earlier[table], maxima, start)
+                if reached != start:
+                    control = upsert_watermark(control, target, reached)
+        return control
+
     def load_staged(self, run_date: dt.date | None = None) -> RunReport:
         """Load the dimensions and the fact from all staged rows above their watermarks.
 
@@ -370,8 +493,7 @@ class Warehouse:
         """
         batches = sorted(_row_counts(landing))
         run_id = run_id or max(batches, default=BASE_BATCH)
-        folder = f"{self.home}/_generations"
-        generation = f"g{len(self._children(folder)) + 1:06d}-{uuid.uuid4().hex[:8]}"
+        folder, generation = f"{self.home}/_generations", self._new_generation()
         fresh = Warehouse(self.spark, f"{self.home}/{generation}")
         cursor = watermark_of(self.control(), S.EXTRACT_CURSOR)
         if cursor > S.WATERMARK_FLOOR:
@@ -388,6 +510,9 @@ class Warehouse:
 
         ``as_one`` loads the staged batches as the single batch ``run_id``.
         """
+        self._late = self._marked(run_id, "late")
+        if as_one and any(len(self._table_batches(run_id, table)) > 1 for table, *_ in STEPS):
+            self._write_text(self._p("_runs", run_id, "as_one"), "")
         report.run_id = run_id
         report.batch_ids = sorted({*report.batch_ids, *self._table_batches(run_id, until)})
         runners = {"staging": self._load_staging, "dim_location": self._load_location,
@@ -420,6 +545,8 @@ class Warehouse:
     def _selected(self, target: str, units: list[str]) -> tuple[DataFrame, dt.datetime]:
         """Run rows a target consumes: staged rows above its watermark before each batch."""
         staged = self._run_staged(self._backlog or units)
+        if self._late:
+            return staged, None
         if self._backlog:
             staged = staged.withColumn(UNIT, F.lit(units[0]))
         start = watermark_of(self.control(), target)
@@ -430,7 +557,17 @@ class Warehouse:
         """Facts with their customer id, as written by a run with ``prejoined=True``."""
         return self.spark.read.parquet(self._p("staging_fact_churn")).select(*PREJOINED_COLUMNS)
 
+    def _load_late(self, landing, run_id):
+        valid = valid_rows(conform(spread(landing), keep_batch=False)).persist()
+        try:
+            late = missing_rows(valid, self.appended("staging", exclude=[run_id]))
+            self._write_appended("staging", late.withColumn(UNIT, F.lit(run_id)))
+        finally:
+            valid.unpersist()
+
     def _load_staging(self, landing, run_id, units, target, run_date, report):
+        if self._late:
+            return self._load_late(landing, run_id)
         rows = self._landed if self._one_batch else landing.where(F.col(UNIT).isin(units))
         wm = watermark_of(self.control(), target)
         conformed = conform(spread(rows), keep_stamp=True).persist()
@@ -467,8 +604,11 @@ class Warehouse:
         selected, new_wm = self._selected(target, units)
         report.null_customer_rows = selected.where(F.col("customerid").isNull()).count()
         before = self.customers(before=units[0])
-        after, _, changes = scd2_load(before.where("iscurrent"), selected.where(F.col("customerid").isNotNull()),
-                                      run_date, UNIT, start=max_key(before, "customer_key"))
+        rows = selected.where(F.col("customerid").isNotNull())
+        if self._late:
+            rows = rows.join(before.where("iscurrent").select("customerid"), "customerid", "left_anti")
+        after, _, changes = scd2_load(before.where("iscurrent"), rows, run_date, UNIT,
+                                      start=max_key(before, "customer_key"))
         try:
             (after.write.mode("overwrite").option("partitionOverwriteMode", "static")
                   .partitionBy("iscurrent").parquet(self._p("dim_customer", f"v={run_id}")))
