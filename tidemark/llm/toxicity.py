@@ -236,22 +236,24 @@ def fit(docs: DataFrame, labels: DataFrame, held_out_fold: int = 0, per_label: i
     marks = (labels.where(F.col("toxic").isin(0, 1)).groupBy(F.col("doc_id").alias("_labelled"))
                    .agg(F.max("toxic").cast("int").alias("_toxic")))
     text, language = F.col("text").cast("string"), F.col("lang").cast("string")
-    known = (docs.where((_fold(docs) != held_out_fold) & text.isNotNull() & (F.length(text) <= TRAINING_CHARS))
-                 .select("doc_id", text.alias("text"), F.coalesce(language, F.lit("")).alias("lang"))
-                 .join(marks, F.col("doc_id") == F.col("_labelled")))
+    short = docs.where((_fold(docs) != held_out_fold) & text.isNotNull() & (F.length(text) <= TRAINING_CHARS))
+    known = marks.join(short.select("doc_id"), F.col("doc_id") == F.col("_labelled"), "left_semi")
     counts = {r["_toxic"]: r["count"] for r in known.groupBy("_toxic").count().collect()}
     if len(counts) < 2:
         return None
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
+    drawn = F.pmod(F.xxhash64("_labelled"), F.lit(1_000_003)) / 1_000_003
     share = F.when(F.col("_toxic") == 1, min(1.0, per_label / counts[1])).otherwise(min(1.0, per_label / counts[0]))
-    rows = (known.where(drawn <= share).select("text", "lang", "_toxic", F.xxhash64("doc_id", F.lit(1)).alias("order"))
-                 .orderBy("order", "text").collect())
-    if len({r["_toxic"] for r in rows}) < 2:
-        return None
+    # About twice per_label ids, so texts need no shuffle.
+    rows = (short.join(F.broadcast(known.where(drawn <= share)), F.col("doc_id") == F.col("_labelled"))
+                 .select(text.alias("text"), F.coalesce(language, F.lit("")).alias("lang"), "_toxic",
+                         F.xxhash64("doc_id", F.lit(1)).alias("order"))
+                 .orderBy("order", "text").limit(3 * per_label).collect())
     # Copies would lend their words weight, and show up on both sides of the split.
     rows = list({least_phrase(bucketed(r["text"])): r for r in rows}.values())
     texts, toxic = [bucketed(r["text"]) for r in rows], np.array([r["_toxic"] for r in rows], np.float32)
     aside = np.arange(len(rows)) % 5 == 0
+    if len(set(toxic[~aside])) < 2:
+        return None
     kept_back = [t for t, a in zip(texts, aside) if a]
     network = train([t for t, a in zip(texts, aside) if not a], toxic[~aside], kept_back, toxic[aside])
     table = language_table(texts, [r["lang"] for r in rows])
