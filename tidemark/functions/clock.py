@@ -36,3 +36,8 @@ def run_date_expr(unit_col: str, fixed: dt.date | None = None) -> Column:
     if fixed is not None:
         return F.lit(fixed)
     return run_date_column(F.col(unit_col))
+
+
+def stamp_batch(stamp: Column) -> Column:
+    """A batch id for all rows stamped on one date."""
+    return F.date_format(stamp, "yyyyMMdd000000")

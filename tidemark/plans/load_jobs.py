@@ -128,6 +128,19 @@ def rebuild_customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def rebuild_warehouse_by_stamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the warehouse by the source's own dates; returns each fact with its version.
+
+    Loading by batch gives a late row the customer's version of the day it was loaded. Here
+    it gets the version of its own date, as if it had landed in time.
+    """
+    wh, t = open_warehouse(spark, tables_dir, "by-stamp")
+    wh.refresh(t.churn_landing, prejoined=True, by_stamp=True)
+    versions = wh.table("dim_customer").select("customer_key", *S.CUSTOMER_ATTRIBUTES, "effectivedate", "enddate")
+    return (wh.prejoined_table(S.STAMP).join(versions, "customer_key")
+              .select("customerid", S.STAMP, *S.CUSTOMER_ATTRIBUTES, "effectivedate", "enddate", *S.FACT_MEASURES))
+
+
 def table_summary(wh: Warehouse) -> DataFrame:
     """Row count per warehouse table and the greatest watermark stored for its name."""
     spark = wh.spark

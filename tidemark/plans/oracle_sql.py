@@ -257,20 +257,31 @@ _PER_BATCH = (
     "GROUP BY b.batch_id) ")
 BACKFILL_SQL = (_STAGED_BY_BATCH + f" SELECT {STAGING_COLS} FROM valid WHERE record_modified > TIMESTAMP '1900-01-01' "
                 f"EXCEPT SELECT {STAGING_COLS} FROM staged")
-# Versions over all batches, loaded into empty tables; keys follow batch and customer.
 _ATTRS = ", ".join(S.CUSTOMER_ATTRIBUTES)
-CUSTOMER_HISTORY_SQL = (
-    _STAGED_BY_BATCH.replace(WM_CTE, "wm AS (SELECT TIMESTAMP '1900-01-01' AS w)")
-    + f", states AS (SELECT customerid, batch_id, {_ATTRS} FROM staged WHERE customerid IS NOT NULL QUALIFY ROW_NUMBER() "
-    "OVER (PARTITION BY customerid, batch_id ORDER BY record_modified DESC, "
-    + ", ".join(f"{c} DESC NULLS LAST" for c in S.CUSTOMER_ATTRIBUTES) + ") = 1), "
-    "opened AS (SELECT *, CAST(strptime(left(batch_id, 8), '%Y%m%d') AS DATE) AS effectivedate FROM states "
-    "WINDOW w AS (PARTITION BY customerid ORDER BY batch_id) QUALIFY LAG(batch_id) OVER w IS NULL OR "
-    + " OR ".join(f"{c} IS DISTINCT FROM LAG({c}) OVER w" for c in S.CUSTOMER_ATTRIBUTES)
-    + ") "
-    f"SELECT ROW_NUMBER() OVER (ORDER BY batch_id, customerid) AS customer_key, customerid, {_ATTRS}, effectivedate, "
-    "COALESCE(LEAD(effectivedate) OVER w, DATE '9999-12-31') AS enddate, LEAD(batch_id) OVER w IS NULL AS iscurrent "
-    "FROM opened WINDOW w AS (PARTITION BY customerid ORDER BY batch_id)")
+
+
+def _versions(unit: str) -> str:
+    """CTEs of all customer versions in ``staged``, where ``unit`` starts with a date."""
+    changed = " OR ".join(f"{c} IS DISTINCT FROM LAG({c}) OVER w" for c in S.CUSTOMER_ATTRIBUTES)
+    latest = ", ".join(f"{c} DESC NULLS LAST" for c in [S.STAMP, *S.CUSTOMER_ATTRIBUTES])
+    return (f"states AS (SELECT customerid, {unit} AS unit, {_ATTRS} FROM staged WHERE customerid IS NOT NULL "
+            f"QUALIFY ROW_NUMBER() OVER (PARTITION BY customerid, {unit} ORDER BY {latest}) = 1), "
+            "opened AS (SELECT *, CAST(strptime(left(unit, 8), '%Y%m%d') AS DATE) AS effectivedate FROM states "
+            f"WINDOW w AS (PARTITION BY customerid ORDER BY unit) QUALIFY LAG(unit) OVER w IS NULL OR {changed}), "
+            f"versions AS (SELECT ROW_NUMBER() OVER (ORDER BY unit, customerid) AS customer_key, customerid, {_ATTRS}, "
+            "effectivedate, COALESCE(LEAD(effectivedate) OVER w, DATE '9999-12-31') AS enddate, "
+            "LEAD(unit) OVER w IS NULL AS iscurrent FROM opened WINDOW w AS (PARTITION BY customerid ORDER BY unit))")
+
+
+_FROM_THE_START = "wm AS (SELECT TIMESTAMP '1900-01-01' AS w)"
+CUSTOMER_HISTORY_SQL = (_STAGED_BY_BATCH.replace(WM_CTE, _FROM_THE_START) + f", {_versions('batch_id')} SELECT * FROM versions")
+BY_STAMP_SQL = (
+    STAGED_WITH.replace(WM_CTE, _FROM_THE_START).rstrip() + f", {_versions("strftime(record_modified, '%Y%m%d')")} "
+    f"SELECT s.customerid, s.record_modified, {', '.join(f'v.{c}' for c in S.CUSTOMER_ATTRIBUTES)}, v.effectivedate, "
+    "v.enddate, s.churn_label, "
+    + ", ".join(_INT.format(c=f"s.{c}") for c in ["churn_value", "churn_score", "cltv"])
+    + ", s.churn_reason FROM staged s JOIN versions v ON s.customerid = v.customerid "
+    "AND CAST(s.record_modified AS DATE) >= v.effectivedate AND CAST(s.record_modified AS DATE) < v.enddate")
 CATCH_UP_SQL = (_PER_BATCH + "SELECT CAST(ROW_NUMBER() OVER (ORDER BY c.batch_id) AS INTEGER) AS iteration, "
                 "c.batch_id, c.staged, bf.w_after AS watermark FROM counts c JOIN before bf USING (batch_id)")
 RECONCILE_SQL = (_PER_BATCH + ", landed AS (SELECT batch_id, COUNT(*) AS landed, COUNT(*) FILTER (WHERE "
@@ -329,6 +340,7 @@ ORACLE_SQL: dict[str, str] = {
     "catch_up_backlog": CATCH_UP_SQL,
     "backfill_late_rows": BACKFILL_SQL,
     "rebuild_customer_history": CUSTOMER_HISTORY_SQL,
+    "rebuild_warehouse_by_stamp": BY_STAMP_SQL,
     "reconcile_batch_counts": RECONCILE_SQL,
     "run_incremental_batches": INCREMENTAL_CONTROL_SQL,
     "churn_by_tenure_band": STAGED_WITH + trend_jobs.CHURN_BY_TENURE_BAND,

@@ -44,7 +44,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import schema as S
-from tidemark.functions.conform import to_int_or_null
+from tidemark.functions.clock import stamp_batch
+from tidemark.functions.conform import landed_stamp, to_int_or_null
 from tidemark.operators.dimensions import member_key_lookup, new_members
 from tidemark.operators.facts import customer_key_at_unit, fact_rows, keyed_facts
 from tidemark.operators.keys import max_key
@@ -484,9 +485,13 @@ class Warehouse:
         return report
 
     def refresh(self, landing: DataFrame, run_date: dt.date | None = None, run_id: str | None = None,
-                prejoined: bool = False) -> RunReport:
+                prejoined: bool = False, by_stamp: bool = False) -> RunReport:
         """Rebuild every table from landed rows, as one batch, then switch to the new tables.
 
+        ``by_stamp`` takes the rows of each stamp date as one batch instead, whichever batch
+        they landed in. Late rows then take their place in customer history, and each fact
+        points to the version valid on its own date.
+
         Earlier contents and watermarks have no effect, except that the extract cursor is
         kept. The old tables stay current until all new ones are complete; one marker file
         then switches them together. Later runs go on after the greatest batch given.
@@ -498,8 +503,11 @@ class Warehouse:
         cursor = watermark_of(self.control(), S.EXTRACT_CURSOR)
         if cursor > S.WATERMARK_FLOOR:
             fresh.record_watermark(S.EXTRACT_CURSOR, cursor, f"{run_id}_00")
-        report = fresh.run(landing, as_one_batch=run_id, run_date=run_date, prejoined=prejoined)
-        fresh._write_text(fresh._p("_runs", run_id, "merged"), "\n".join(batches))
+        if by_stamp:
+            report = fresh.run(landing.withColumn(UNIT, F.coalesce(stamp_batch(landed_stamp()), UNIT)), prejoined=prejoined)
+        else:
+            report = fresh.run(landing, as_one_batch=run_id, run_date=run_date, prejoined=prejoined)
+        fresh._write_text(fresh._p("_runs", report.run_id or run_id, "merged"), "\n".join(batches))
         self._write_text(f"{folder}/{generation}", "")
         self._switch_to(generation)
         return report
@@ -553,9 +561,12 @@ class Warehouse:
         before, after = watermarks_before(units, unit_maxima(staged), start)
         return select_newer(staged, before), (after if after != start else None)
 
-    def prejoined_table(self) -> DataFrame:
-        """Facts with their customer id, as written by a run with ``prejoined=True``."""
-        return self.spark.read.parquet(self._p("staging_fact_churn")).select(*PREJOINED_COLUMNS)
+    def prejoined_table(self, *more: str) -> DataFrame:
+        """Facts with their customer id, as written by a run with ``prejoined=True``.
+
+        The stamp of the staged row can be had as one ``more`` column.
+        """
+        return self.spark.read.parquet(self._p("staging_fact_churn")).select(*PREJOINED_COLUMNS, *more)
 
     def _load_late(self, landing, run_id):
         valid = valid_rows(conform(spread(landing), keep_batch=False)).persist()
@@ -639,7 +650,7 @@ class Warehouse:
         self._write_appended("fact_churn", facts.select(*S.FACT_COLUMNS, UNIT))
         self._record_key(run_id, "fact_churn", "churn_key", units, start)
         if self._prejoined:
-            facts.select(*PREJOINED_COLUMNS, UNIT).write.mode("overwrite") \
+            facts.select(*PREJOINED_COLUMNS, S.STAMP, UNIT).write.mode("overwrite") \
                 .option("partitionOverwriteMode", "dynamic").partitionBy(UNIT) \
                 .parquet(self._p("staging_fact_churn"))
         stored = self.appended("fact_churn", only=units)
