@@ -6,8 +6,11 @@ import math
 
 from pyspark.sql import functions as F
 
+from tests.compare import duckdb_rows
 from tests.conftest import data_dir
 from tidemark.functions.conform import parse_bigint
+from tidemark.operators.activity import active_customers, summarise_batches
+from tidemark.plans import trend_jobs
 from tidemark.plans.model import train_and_score
 from tidemark.plans.source_jobs import approx_churn_score_quantiles, approx_distinct_customers_per_batch
 from tidemark.plans.staged_jobs import staged
@@ -45,3 +48,26 @@ def test_churn_model_holdout_auc(spark):
     probs = scored.agg(F.min("churn_probability"), F.max("churn_probability"), F.count("*")).first()
     assert 0.0 <= probs[0] <= probs[1] <= 1.0
     assert scored.select("customerid").distinct().count() == probs[2]
+
+
+def test_active_customers_of_any_period(spark):
+    folder = data_dir("sf0.01")
+    got = {r["batch_id"]: r for r in trend_jobs.rolling_active_customers(spark, folder).collect()}
+    for days in (7, 30):
+        exact = duckdb_rows(folder, f"""
+            WITH l AS (SELECT *, CAST(strptime(left(batch_id, 8), '%Y%m%d') AS DATE) AS day FROM churn_landing)
+            SELECT b.batch_id, count(DISTINCT l.customerid) FROM (SELECT DISTINCT batch_id, day FROM l) b
+            JOIN l ON l.day BETWEEN b.day - {days - 1} AND b.day GROUP BY 1""")
+        assert len(exact) == len(got)
+        for batch, n in exact:
+            assert abs(got[batch][f"customers_{days}_days"] - n) <= 0.05 * n
+
+
+def test_summarised_batches_are_not_read_again(spark):
+    rows = spark.createDataFrame([("20240712235959", None), ("20240713235959", "A"), ("20240713235959", "A"),
+                                  ("20240801235959", "B")], "batch_id string, customerid string")
+    first = summarise_batches(rows.where("batch_id < '202408'"))
+    later = summarise_batches(rows, known=first)
+    assert [r["batch_id"] for r in later.collect()] == ["20240801235959"]
+    active = {str(r["day"]): r["customers"] for r in active_customers(first.unionByName(later), 30).collect()}
+    assert active == {"2024-07-12": 0, "2024-07-13": 1, "2024-08-01": 2}

@@ -344,6 +344,7 @@ ORACLE_SQL: dict[str, str] = {
     "reconcile_batch_counts": RECONCILE_SQL,
     "run_incremental_batches": INCREMENTAL_CONTROL_SQL,
     "churn_by_tenure_band": STAGED_WITH + trend_jobs.CHURN_BY_TENURE_BAND,
+    "retention_curve_by_contract": STAGED_WITH.rstrip() + trend_jobs.RETENTION_CURVE_BY_CONTRACT,
     "monthly_churn_trend": STAGED_WITH + trend_jobs.MONTHLY_CHURN_TREND,
     "monthly_charge_drift": f"WITH {CONFORMED_CTE} {trend_jobs.MONTHLY_CHARGE_DRIFT}",
     "audit_warehouse_against_source": trend_jobs.AUDIT_WAREHOUSE_AGAINST_SOURCE,
