@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 
 import numpy as np
@@ -65,6 +66,40 @@ def test_piece_ids_equal_the_library_and_decode(docs):
     assert encode_documents(docs.limit(0), model).count() == 0
 
 
+def plain_perspectives(turns):
+    """(dialogue, speaker) to the rendered text and its trained pieces, turn by turn."""
+    out = {}
+    said = sorted({(c, t, r or "unknown", w or "") for c, t, r, w in turns}, key=lambda s: (str(s[0]), s[1], s[2], s[3]))
+    for dialogue, me in {(s[0], s[2]) for s in said if s[2] != "system"}:
+        text, trained = "", []
+        for _, _, speaker, words in (s for s in said if s[0] == dialogue):
+            named = "user name=" + re.sub(r"[^\w-]+", "_", speaker)
+            text += f"<|im_start|>{speaker if speaker == 'system' else 'assistant' if speaker == me else named}\n"
+            text += words + "<|im_end|>\n"
+            trained += [words + "<|im_end|>\n"] if speaker == me else []
+        out[dialogue, me] = text, trained
+    return out
+
+
+def test_perspectives_equal_plain_rendering(spark):
+    rng = np.random.default_rng(8)
+    names = ["Ann", "Bo B", "system", None, "Zoë-2", "a/b"]
+    turns = [(int(rng.integers(0, 12)), int(rng.integers(0, 700)), names[rng.integers(0, 6)],
+              None if rng.random() < 0.1 else f"words {rng.integers(0, 50)}") for _ in range(900)]
+    turns += turns[:50]
+    frame = spark.createDataFrame([(*t, "x") for t in turns], "conv_id long, turn long, role string, text string, part string")
+    got = {}
+    for r in sorted(rotate_perspectives(frame).collect(), key=lambda r: r["part"]):
+        text, trained = got.setdefault((r["conv_id"], r["perspective"]), ("", []))
+        at = 0
+        for run in r["mask"]:
+            if run["train"]:
+                trained.append(r["text"][at:at + run["chars"]])
+            at += run["chars"]
+        got[r["conv_id"], r["perspective"]] = text + r["text"], trained
+    assert got == plain_perspectives(turns)
+
+
 def test_perspectives(spark):
     turns = spark.createDataFrame([
         (1, 1, "Ann", "Hi"), (1, 0, "system", "Be kind."), (1, 2, "Bo B", None), (1, 1, "Ann", "Hi"),

@@ -85,6 +85,30 @@ def test_national_phones_are_found_whole(before, number, after):
     assert pii.model_spans(text, pii.rule_spans(text), *pii.span_model()) == [("local_phone", len(before), len(before) + len(number))]
 
 
+def brute_secrets(text):
+    """The fixed rules tried at every place, one kind after the other."""
+    name = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
+    spans = []
+    for order, (kind, pattern, least) in enumerate([("assign", name, 12), ("access", re.compile(r"AKIA[A-Z0-9]+"), 18),
+                                                    ("hex", re.compile(r"[0-9a-f]+"), 16)]):
+        at = 0
+        while at < len(text):
+            match = pattern.match(text, at)
+            if match and len(match[1] if kind == "assign" else match[0]) >= least:
+                spans.append((at, order, (kind, *match.span())))
+            at = match.end() if match else at + 1
+    return [span for *_, span in sorted(spans)]
+
+
+def test_secret_rules_equal_plain_search():
+    rng = np.random.default_rng(6)
+    parts = ["token", "Secret", "api_key", "APIKEY", "passwd", "AKIA", "=", ":", " ", '"', "'", "é", "0123456789abcdef", "ABCDEFGH12345678",
+             "deadbeef", "x", "_", "K", "\n", "."]
+    for _ in range(5000):
+        text = "".join(rng.choice(parts, rng.integers(0, 25)))
+        assert secrets.rule_spans(text) == brute_secrets(text)
+
+
 @pytest.mark.parametrize("text, literals", [
     ('BASE = "Zx9$kQ2!mmPl04"\nconn.password = BASE', ["Zx9$kQ2!mmPl04"]),
     ('db_pwd: "hunter2A9x!Qz"', ["hunter2A9x!Qz"]),
