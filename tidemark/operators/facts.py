@@ -56,7 +56,7 @@ def keyed_facts(resolved: DataFrame, start: int, unit: str = S.BATCH_ID) -> Data
         to_int_or_null(F.col("churn_value")).alias("churn_value"),
         to_int_or_null(F.col("churn_score")).alias("churn_score"),
         to_int_or_null(F.col("cltv")).alias("cltv"),
-        "churn_reason", "customerid", S.STAMP, unit)
+        "churn_reason", "customerid", S.STAMP, *S.BILLING_COLUMNS, unit)
 
 
 def star_join(rows: DataFrame, dim_location: DataFrame, dim_service: DataFrame,

@@ -108,6 +108,35 @@ def backfill_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.appended("staging", only=[report.run_id]).select(*S.STAGING_COLUMNS)
 
 
+def release_quarantined_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the rows held back for unreadable values, with those empty; returns them as staged.
+
+    One bad field would otherwise keep a whole churn observation out of the reports.
+    """
+    wh, t = open_warehouse(spark, tables_dir, "release")
+    wh.run(t.churn_landing)
+    report = wh.release_quarantined(t.churn_landing, RUN_DATE)
+    return wh.appended("staging", only=[report.run_id]).select(*S.STAGING_COLUMNS)
+
+
+def compact_warehouse_tables(spark: SparkSession, tables_dir: str, before: str = "20240901000000") -> DataFrame:
+    """Merge the small files of the batches loaded so far, then go on with the next ones.
+
+    ``before`` is the first batch id to load after the merge. Returns the data files of each
+    table on either side of the merge, and its rows at the end.
+    """
+    tables = ["staging", "dim_location", "dim_service", "dim_customer", "fact_churn"]
+    wh, t = open_warehouse(spark, tables_dir, "compact")
+    wh.run(t.churn_landing.where(F.col(UNIT) < before))
+    files_before = {name: wh.data_files(name) for name in tables}
+    wh.compact()
+    files_after = {name: wh.data_files(name) for name in tables}
+    wh.run(t.churn_landing)
+    return spark.createDataFrame(
+        [(name, wh.table(name).count(), files_before[name], files_after[name]) for name in tables],
+        "table_name string, row_count bigint, files_before bigint, files_after bigint")
+
+
 def undo_last_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every batch and take the last one back out; returns the customer dimension."""
     wh, t = open_warehouse(spark, tables_dir, "undo")

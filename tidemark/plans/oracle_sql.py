@@ -257,6 +257,8 @@ _PER_BATCH = (
     "GROUP BY b.batch_id) ")
 BACKFILL_SQL = (_STAGED_BY_BATCH + f" SELECT {STAGING_COLS} FROM valid WHERE record_modified > TIMESTAMP '1900-01-01' "
                 f"EXCEPT SELECT {STAGING_COLS} FROM staged")
+RELEASE_SQL = (_STAGED_BY_BATCH + f" SELECT {STAGING_COLS} FROM conformed WHERE len(invalid_columns) > 0 "
+               f"AND record_modified > TIMESTAMP '1900-01-01' EXCEPT SELECT {STAGING_COLS} FROM staged")
 _ATTRS = ", ".join(S.CUSTOMER_ATTRIBUTES)
 
 
@@ -339,6 +341,7 @@ ORACLE_SQL: dict[str, str] = {
     "profile_landing_columns": PROFILE_LANDING_SQL,
     "catch_up_backlog": CATCH_UP_SQL,
     "backfill_late_rows": BACKFILL_SQL,
+    "release_quarantined_rows": RELEASE_SQL,
     "rebuild_customer_history": CUSTOMER_HISTORY_SQL,
     "rebuild_warehouse_by_stamp": BY_STAMP_SQL,
     "reconcile_batch_counts": RECONCILE_SQL,

@@ -18,6 +18,11 @@ def valid_rows(conformed: DataFrame) -> DataFrame:
     return conformed.where(F.size("invalid_columns") == 0).drop("invalid_columns")
 
 
+def emptied_rows(conformed: DataFrame) -> DataFrame:
+    """Rows with unconvertible values, which are null here; the others are as converted."""
+    return conformed.where(F.size("invalid_columns") > 0).drop("invalid_columns")
+
+
 def quarantined(conformed: DataFrame) -> DataFrame:
     """Rows with at least one unconvertible value, identified by landed text.
 

@@ -16,7 +16,8 @@ Layout under one root folder (any Hadoop path shared by the cluster):
 * ``_generations/<name>``: names the folder that a refresh or an undone load built. The
   newest one is current; those before it stay readable. After a refresh it holds all of the
   tables above. After an undone load its ``_below`` file names the folder before it and the
-  batch to leave out: the other rows are read from there in place.
+  batch to leave out: the other rows are read from there in place. After a compaction its
+  ``_packed`` file lists the merged files, some of which may lie in older folders.
 
 Tables loaded before the warehouse existed are read in place as the base state.
 
@@ -36,6 +37,7 @@ from __future__ import annotations
 
 import copy
 import datetime as dt
+import json
 import time
 import uuid
 from dataclasses import dataclass, field
@@ -44,7 +46,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import schema as S
-from tidemark.functions.clock import stamp_batch
+from tidemark.functions.clock import ntz_literal, stamp_batch
 from tidemark.functions.conform import landed_stamp, to_int_or_null
 from tidemark.operators.dimensions import member_key_lookup, new_members
 from tidemark.operators.facts import customer_key_at_unit, fact_rows, keyed_facts
@@ -53,7 +55,7 @@ from tidemark.operators.scd2 import closed_column, reopened_versions, scd2_load
 from tidemark.operators.units import select_newer, unit_maxima, watermarks_before
 from tidemark.operators.watermark import upsert_watermark, watermark_of
 from tidemark.functions.conform import conform
-from tidemark.plans.staging import missing_rows, newer_rows, quarantined, valid_rows
+from tidemark.plans.staging import emptied_rows, missing_rows, newer_rows, quarantined, valid_rows
 from tidemark.sources.tables import spread
 
 BASE_BATCH = "00000000000000"
@@ -76,6 +78,7 @@ APPENDED_COLUMNS = {
 }
 PREJOINED_COLUMNS = ["customerid", "churn_label", "churn_value", "churn_score", "cltv",
                      "churn_reason", "customer_key", "location_key", "service_key"]
+PREJOINED_EXTRA = ["churn_key", S.STAMP, *S.BILLING_COLUMNS]
 CUSTOMER_STORED = S.CUSTOMER_SCHEMA + f", {UNIT} string, {CLOSED} string"
 
 # (table, control name, data step number); the watermark step is the next number.
@@ -88,6 +91,9 @@ STEPS = [
 ]
 STEP_OF = {table: step for table, _, step in STEPS}
 
+# Loads beside the watermarks, by the name of the marker in their run folder.
+LATE, INVALID = "late", "invalid"
+
 
 @dataclass
 class RunReport:
@@ -120,8 +126,9 @@ class Warehouse:
         self.base = self._given = base or {}
         self._below: Warehouse | None = None        # older tables read in place, all but
         self._undone = ""                           # this batch
+        self._packed: dict = {}                     # what a compaction left, if this is its folder
         self._backlog: list[str] | None = None      # batches that load as one, if any
-        self._late = False                          # whether the run loads late rows
+        self._beside = ""                           # LATE or INVALID if the run loads such rows
         jvm = spark._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -130,7 +137,7 @@ class Warehouse:
 
     def _switch_to(self, generation: str) -> None:
         """Make a generation current; "." is the home folder."""
-        self._below, self._undone = None, ""
+        self._below, self._undone, self._packed = None, "", {}
         if generation == ".":
             self.root, self.base = self.home, self._given
             return
@@ -140,6 +147,9 @@ class Warehouse:
             below = copy.copy(self)
             below._switch_to(older)
             self._below = below
+        elif self._exists(self._p("_packed")):
+            self._packed = json.loads(self._read_text(self._p("_packed")))
+            self.base = self._given if self._packed["over_base"] else {}
 
     def _new_generation(self) -> str:
         return f"g{len(self._children(f'{self.home}/_generations')) + 1:06d}-{uuid.uuid4().hex[:8]}"
@@ -194,24 +204,35 @@ class Warehouse:
     def appended(self, name: str, exclude: list[str] | None = None,
                  only: list[str] | None = None) -> DataFrame:
         """An append-only table with its ``batch_id``; base rows carry the base batch id."""
-        schema = APPENDED_SCHEMAS[name]
-        cols = APPENDED_COLUMNS[name]
-        if self._below:
-            base = self._below.appended(name).where(F.col(UNIT) != self._undone)
-        else:
-            base = self._base(name, schema).select(*cols).withColumn(UNIT, F.lit(BASE_BATCH))
-        path = self._p(name)
-        if self._exists(path):
-            stored = self.spark.read.schema(f"{schema}, {UNIT} string").parquet(path)
-            df = base.unionByName(stored)
-        else:
-            df = base
+        df = self._all_appended(name)
+        if name == "quarantine" and (released := self._releases()):
+            # A release takes out all rows up to its batch but those without a usable stamp.
+            usable = F.coalesce(landed_stamp() > ntz_literal(S.WATERMARK_FLOOR), F.lit(False))
+            df = df.where((F.col(UNIT) > max(released)) | ~usable)
         if exclude:
             df = df.where(~F.col(UNIT).isin(exclude))
         if only is not None:
             df = df.where(F.col(UNIT).isin(only))
         return df
 
+    def _all_appended(self, name: str) -> DataFrame:
+        schema = APPENDED_SCHEMAS[name]
+        if self._below:
+            df = self._below._all_appended(name).where(F.col(UNIT) != self._undone)
+        else:
+            df = self._base(name, schema).select(*APPENDED_COLUMNS[name]).withColumn(UNIT, F.lit(BASE_BATCH))
+        for folders in (self._packs(name), [self._p(name)] if self._exists(self._p(name)) else []):
+            if folders:
+                df = df.unionByName(self._read_appended(name, folders))
+        return df
+
+    def _read_appended(self, name: str, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(f"{APPENDED_SCHEMAS[name]}, {UNIT} string").parquet(*folders)
+
+    def _packs(self, name: str) -> list[str]:
+        """Folders of merged files that this generation reads, oldest first."""
+        return [f"{self.home}/{folder}" for folder in self._packed.get("packs", {}).get(name, [])]
+
     def control(self, before: str | None = None) -> DataFrame:
         """The newest control version (or the newest one older than ``before``)."""
         versions = [v for v in self._versions("control_table") if before is None or v < before]
@@ -274,7 +295,9 @@ class Warehouse:
     def completed_batches(self) -> list[str]:
         """Batches taken in by runs that are complete or ended as asked, ascending."""
         runs = self._children(self._p("_runs"))
-        below = set(self._below.completed_batches()) - {self._undone} if self._below else set()
+        below = set(self._packed.get("batches", []))
+        if self._below:
+            below = set(self._below.completed_batches()) - {self._undone}
         return sorted(below | {b for run in runs if self._marked(run, "_COMPLETE") or self._marked(run, "_ENDED_EARLY")
                                for b in {*self._new_batches(run), *self._merged_batches(run)}})
 
@@ -286,6 +309,25 @@ class Warehouse:
                 found |= {b: (self, run) for b in self._table_batches(run, "staging")}
         return dict(sorted(found.items()))
 
+    def _load_ids(self) -> set[str]:
+        """Ids of all loads the tables hold, those that can no longer be undone included."""
+        older = self._below._load_ids() - {self._undone} if self._below else set(self._packed.get("loads", []))
+        return older | set(self._loads())
+
+    def _releases(self) -> set[str]:
+        """Complete loads of quarantined rows."""
+        older = self._below._releases() - {self._undone} if self._below else set(self._packed.get("releases", []))
+        return older | {run for run in self._children(self._p("_runs"))
+                        if self._marked(run, INVALID) and self._marked(run, "_COMPLETE")}
+
+    def _kind(self, run: str) -> str:
+        """LATE or INVALID for a load beside the watermarks, else empty."""
+        return next((kind for kind in (LATE, INVALID) if self._marked(run, kind)), "")
+
+    def _oldest(self) -> Warehouse:
+        """The folder at the end of the chain that undone loads leave."""
+        return self._below._oldest() if self._below else self
+
     def _merged_batches(self, run: str) -> list[str]:
         """The landed batches that a refresh loaded as one."""
         return self._read_text(self._p("_runs", run, "merged")).split() if self._marked(run, "merged") else []
@@ -362,8 +404,8 @@ class Warehouse:
         latest = self._unfinished_run()
         if latest and not self._marked(latest, "_ENDED_EARLY"):
             if not self._step_done(latest, STEP_OF["staging"]):
-                if self._marked(latest, "late"):
-                    raise ValueError(f"load {latest} of late rows is unfinished; run backfill again")
+                if kind := self._kind(latest):
+                    raise ValueError(f"load {latest} of {kind} rows is unfinished; repeat the call that began it")
                 self._require_rows(latest, landing)
             stop_after = self._carry(latest, landing, run_date, until, stop_after, report)
             if stop_after == 0:
@@ -406,13 +448,41 @@ class Warehouse:
         Landed batches that were never loaded are left to :meth:`run`. An unfinished
         backfill goes on where it stopped, with the same landed rows.
         """
+        return self._load_beside(LATE, landing, run_date, stop_after)
+
+    def release_quarantined(self, landing: DataFrame, run_date: dt.date | None = None,
+                            stop_after: int | None = None) -> RunReport:
+        """Load the landed rows that quarantine holds, their unreadable values emptied.
+
+        Rows need a usable stamp; the others stay in quarantine. As in :meth:`backfill`, rows
+        that staging already has are left out, missing members are added, rows with a customer
+        become facts, no watermark moves and a second call finds none. A customer's version
+        changes only if there is no current one, or if the customer's latest released row is
+        newer than everything that the current one can rest on: the customer's staged rows,
+        and the loads from before the warehouse.
+
+        ``landing`` must hold every row still in quarantine, else nothing is loaded.
+        """
+        released = max(self._releases(), default="")
+        landing = landing.where(F.col(UNIT) > released)      # older batches hold nothing more to load
+        if not self._unfinished_run():
+            loaded = landing.where(F.col(UNIT).isin(self.completed_batches()))
+            offered = emptied_rows(conform(spread(loaded))).count()
+            held = self.appended("quarantine").where(F.col(UNIT) > released).count()
+            if offered < held:
+                raise ValueError(f"the given rows hold {offered} of {held} quarantined rows")
+        return self._load_beside(INVALID, landing, run_date, stop_after)
+
+    def _load_beside(self, kind: str, landing: DataFrame, run_date: dt.date | None,
+                     stop_after: int | None) -> RunReport:
+        """Load landed rows that staging lacks as a run of their own, or go on with that run."""
         run = self._unfinished_run()
-        if run and not self._marked(run, "late"):
-            raise ValueError(f"run {run} is unfinished; finish it before loading late rows")
+        if run and self._kind(run) != kind:
+            raise ValueError(f"run {run} is unfinished; finish it before loading {kind} rows")
         if not run:
             last = self.last_completed_batch()
-            run = f"{last}_late{sum(b.startswith(f'{last}_late') for b in self._loads()) + 1:03d}"
-            self._write_text(self._p("_runs", run, "late"), "")
+            run = f"{last}_late{sum(b.startswith(f'{last}_late') for b in self._load_ids()) + 1:03d}"
+            self._write_text(self._p("_runs", run, kind), "")
             for table, *_ in STEPS:
                 self._write_text(self._p("_runs", run, f"{table}.batches"), run)
             self._write_text(self._p("_runs", run, "batches"), "")
@@ -455,6 +525,62 @@ class Warehouse:
         self._switch_to(generation)
         return batch
 
+    def compact(self) -> bool:
+        """Merge the many small files that loads leave; returns whether there were any.
+
+        Rows, keys and watermarks stay as they are, and the next load works as before. The
+        old files stay in place and readable: one marker file switches to the merged ones
+        once all are complete. Loads from before can no longer be undone, and tables written
+        with ``prejoined`` stay behind in the old folder.
+
+        Files merged earlier are merged again only with as much new data or more, at least
+        half their size, so that a row is rewritten a few times in all and not at each call.
+        Tables from before the warehouse are still read in place.
+        """
+        if unfinished := self._unfinished_run():
+            raise ValueError(f"run {unfinished} is unfinished; finish it before merging files")
+        if not self._below and not self._children(self._p("_runs")):
+            return False
+        generation = self._new_generation()
+        fresh = Warehouse(self.spark, f"{self.home}/{generation}")
+        packs = {name: self._merge_files(name, generation) for name in APPENDED_SCHEMAS}
+        # Closed versions without a closing batch belong to the tables from before.
+        versions = self.customers().where(F.col("iscurrent") | F.col(CLOSED).isNotNull())
+        (versions.hint("rebalance", "iscurrent").write.partitionBy("iscurrent")
+                 .parquet(fresh._p("dim_customer", f"v={BASE_BATCH}")))
+        fresh._write_control(self.control(), f"{BASE_BATCH}_00")
+        fresh._write_text(fresh._p("_packed"), json.dumps({
+            "packs": packs, "over_base": bool(self._oldest().base), "batches": self.completed_batches(),
+            "loads": sorted(self._load_ids()), "releases": sorted(self._releases())}))
+        self._write_text(f"{self.home}/_generations/{generation}", "")
+        self._switch_to(generation)
+        return True
+
+    def _merge_files(self, name: str, generation: str) -> list[str]:
+        """Merge an append-only table's loose files; returns the folders that then hold it."""
+        kept = list(self._packed.get("packs", {}).get(name, []))
+        if self._below:
+            merged = self._all_appended(name).where(F.col(UNIT) != BASE_BATCH)
+        elif self._exists(self._p(name)):
+            merged, size = self._read_appended(name, [self._p(name)]), self._bytes(self._p(name))
+            while kept and self._bytes(f"{self.home}/{kept[-1]}") <= 2 * size:
+                older = f"{self.home}/{kept.pop()}"
+                merged, size = merged.unionByName(self._read_appended(name, [older])), size + self._bytes(older)
+        else:
+            return kept
+        # Sorted by batch, so that reading some batches skips most row groups.
+        folder = f"{generation}/merged/{name}"
+        merged.hint("rebalance", UNIT).sortWithinPartitions(UNIT).write.parquet(f"{self.home}/{folder}")
+        return [*kept, folder]
+
+    def _bytes(self, folder: str) -> int:
+        return self._fs.getContentSummary(self._Path(folder)).getLength()
+
+    def data_files(self, name: str) -> int:
+        """How many files hold the rows of a table (no column is read for this)."""
+        rows = self.customers() if name == "dim_customer" else self.appended(name)
+        return rows.select(F.input_file_name().alias("file")).where("file != ''").distinct().count()
+
     def _control_before(self, batch: str, run: str) -> DataFrame:
         """The control table as it was before one batch of a run."""
         control = self.control(before=f"{run}_01")
@@ -518,7 +644,7 @@ class Warehouse:
 
         ``as_one`` loads the staged batches as the single batch ``run_id``.
         """
-        self._late = self._marked(run_id, "late")
+        self._beside = self._kind(run_id)
         if as_one and any(len(self._table_batches(run_id, table)) > 1 for table, *_ in STEPS):
             self._write_text(self._p("_runs", run_id, "as_one"), "")
         report.run_id = run_id
@@ -553,7 +679,7 @@ class Warehouse:
     def _selected(self, target: str, units: list[str]) -> tuple[DataFrame, dt.datetime]:
         """Run rows a target consumes: staged rows above its watermark before each batch."""
         staged = self._run_staged(self._backlog or units)
-        if self._late:
+        if self._beside:
             return staged, None
         if self._backlog:
             staged = staged.withColumn(UNIT, F.lit(units[0]))
@@ -564,21 +690,22 @@ class Warehouse:
     def prejoined_table(self, *more: str) -> DataFrame:
         """Facts with their customer id, as written by a run with ``prejoined=True``.
 
-        The stamp of the staged row can be had as one ``more`` column.
+        ``more`` can name the fact's own key, and the stamp and billing columns of its staged row.
         """
         return self.spark.read.parquet(self._p("staging_fact_churn")).select(*PREJOINED_COLUMNS, *more)
 
-    def _load_late(self, landing, run_id):
-        valid = valid_rows(conform(spread(landing), keep_batch=False)).persist()
+    def _stage_beside(self, landing, run_id):
+        usable = valid_rows if self._beside == LATE else emptied_rows
+        offered = usable(conform(spread(landing), keep_batch=False)).persist()
         try:
-            late = missing_rows(valid, self.appended("staging", exclude=[run_id]))
-            self._write_appended("staging", late.withColumn(UNIT, F.lit(run_id)))
+            missing = missing_rows(offered, self.appended("staging", exclude=[run_id]))
+            self._write_appended("staging", missing.withColumn(UNIT, F.lit(run_id)))
         finally:
-            valid.unpersist()
+            offered.unpersist()
 
     def _load_staging(self, landing, run_id, units, target, run_date, report):
-        if self._late:
-            return self._load_late(landing, run_id)
+        if self._beside:
+            return self._stage_beside(landing, run_id)
         rows = self._landed if self._one_batch else landing.where(F.col(UNIT).isin(units))
         wm = watermark_of(self.control(), target)
         conformed = conform(spread(rows), keep_stamp=True).persist()
@@ -616,8 +743,11 @@ class Warehouse:
         report.null_customer_rows = selected.where(F.col("customerid").isNull()).count()
         before = self.customers(before=units[0])
         rows = selected.where(F.col("customerid").isNotNull())
-        if self._late:
-            rows = rows.join(before.where("iscurrent").select("customerid"), "customerid", "left_anti")
+        if self._beside:
+            settled = before.where("iscurrent").select("customerid")
+            if self._beside == INVALID:
+                settled = settled.join(self._with_news(rows, run_id), "customerid", "left_anti")
+            rows = rows.join(settled, "customerid", "left_anti")
         after, _, changes = scd2_load(before.where("iscurrent"), rows, run_date, UNIT,
                                       start=max_key(before, "customer_key"))
         try:
@@ -627,6 +757,16 @@ class Warehouse:
             changes.unpersist()
         return new_wm
 
+    def _with_news(self, rows: DataFrame, run_id: str) -> DataFrame:
+        """Customers whose latest row is newer than all that was known of them before the run."""
+        before = watermark_of(self._oldest()._base("control_table", S.CONTROL_SCHEMA), S.STAGING_TARGET)
+        latest = (rows.groupBy("customerid").agg(F.max(S.STAMP).alias("_latest"))
+                      .where(F.col("_latest") > ntz_literal(before)))
+        known = (self.appended("staging", exclude=[run_id]).where(F.col(S.STAMP) > ntz_literal(before))
+                     .groupBy("customerid").agg(F.max(S.STAMP).alias("_known")))
+        return (latest.join(known, "customerid", "left")
+                      .where(F.col("_known").isNull() | (F.col("_latest") > F.col("_known"))).select("customerid"))
+
     def fact_frame(self, run_id: str, units: list[str], target: str = S.FACT_TARGET) -> tuple[DataFrame, object]:
         """Fact rows of a run with keys resolved, before churn keys are assigned."""
         selected, new_wm = self._selected(target, units)
@@ -647,12 +787,14 @@ class Warehouse:
         resolved, new_wm = self.fact_frame(run_id, units, target)
         start = self.key_start("fact_churn", "churn_key", units)
         facts = keyed_facts(resolved, start)
+        if self._prejoined:
+            # Keys differ each time they are made, so the fact is taken from the stored rows.
+            facts = facts.select(*PREJOINED_COLUMNS, *PREJOINED_EXTRA, UNIT)
+            path = self._p("staging_fact_churn")
+            facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(UNIT).parquet(path)
+            facts = self.spark.read.schema(facts.schema).parquet(path).where(F.col(UNIT).isin(units)).hint("rebalance", UNIT)
         self._write_appended("fact_churn", facts.select(*S.FACT_COLUMNS, UNIT))
         self._record_key(run_id, "fact_churn", "churn_key", units, start)
-        if self._prejoined:
-            facts.select(*PREJOINED_COLUMNS, S.STAMP, UNIT).write.mode("overwrite") \
-                .option("partitionOverwriteMode", "dynamic").partitionBy(UNIT) \
-                .parquet(self._p("staging_fact_churn"))
         stored = self.appended("fact_churn", only=units)
         report.unresolved_fact_rows = stored.where(
             F.col("customer_key").isNull() | F.col("location_key").isNull()

@@ -98,6 +98,7 @@ SERVICE_COLUMNS = [
     "customerid", "phoneservice", "multiplelines", "internetservice", "onlinesecurity",
     "onlinebackup", "deviceprotection", "techsupport", "streamingtv", "streamingmovies",
 ]
+BILLING_COLUMNS = ["contract", "paperlessbilling", "paymentmethod"]
 CUSTOMER_ATTRIBUTES = ["gender", "seniorcitizen", "partner", "dependents"]
 CUSTOMER_COLUMNS = ["customer_key", "customerid", *CUSTOMER_ATTRIBUTES,
                     "effectivedate", "enddate", "iscurrent"]
