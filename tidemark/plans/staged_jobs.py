@@ -16,6 +16,7 @@ from tidemark.functions.clock import ntz_literal
 from tidemark.functions.conform import conform, landed_stamp
 from tidemark.functions.nullsafe import all_equal, any_differs
 from tidemark.operators.facts import star_join
+from tidemark.operators.repeats import distinct_rows
 from tidemark.operators.scd2 import latest_state
 from tidemark.operators.watermark import newer_than, watermark_of
 from tidemark.plans.load_jobs import RUN_DATE
@@ -29,7 +30,7 @@ def staged(t: TableSet) -> DataFrame:
     """Rows one staging load of everything landed would add (single batch)."""
     wm = watermark_of(t.control_table, S.STAGING_TARGET)
     valid = valid_rows(conform(spread(t.churn_landing))).drop(S.BATCH_ID)
-    return newer_than(valid, S.STAMP, wm).distinct()
+    return distinct_rows(newer_than(valid, S.STAMP, wm), "customerid", S.STAMP)
 
 
 def rename_landing_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
