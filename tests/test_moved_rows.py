@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
-from tests.builders import B1, B2, empty_control, landing_frame, landing_row, odd_feed
+from tests.builders import B1, B2, B3, empty_control, landing_frame, landing_row, odd_feed
 from tidemark import schema as S
 from tidemark.functions.conform import conform
 from tidemark.operators import repeats
+from tidemark.operators.dimensions import joined_texts, missing_members, split_text
 from tidemark.operators.repeats import distinct_rows
 from tidemark.plans import warehouse
 from tidemark.plans.staging import missing_rows, valid_rows
@@ -50,3 +53,30 @@ def test_loads_written_as_they_come_hold_the_same_rows(spark, tmp_path, monkeypa
         wh.run(odd_feed(spark))
         tables.append(sorted(map(str, wh.appended("staging").select(*S.STAGING_COLUMNS, S.BATCH_ID).collect())))
     assert tables[0] == tables[1] and tables[0]
+
+
+def test_joined_texts_give_each_value_back(spark):
+    # Texts made up for the test, among them the marks that joining itself uses.
+    rows = [("a", None, ""), ("", "a", None), ("\x00", "\x01", "\x01n"), ("\x01b", "\x00\x01a", "b|c"), (None, None, None)]
+    df = spark.createDataFrame(rows, "x string, y string, z string").withColumn("t", joined_texts(["x", "y", "z"]))
+    assert [tuple(r) for r in df.select(*[split_text("t", i) for i in range(3)]).collect()] == rows
+    assert df.select("t").distinct().count() == len(rows)
+
+
+def test_members_are_grouped_without_sorting_the_rows(spark):
+    rows = valid_rows(conform(odd_feed(spark)))
+    existing = spark.createDataFrame([], S.SERVICE_SCHEMA)
+    assert "SortAggregate" not in plan_text(missing_members(rows, existing, S.SERVICE_COLUMNS, units=[B1, B2, B3]))
+
+
+def test_facts_are_moved_without_the_columns_of_their_service(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "w"), {"control_table": empty_control(spark)})
+    wh.run(odd_feed(spark), until="dim_customer")
+    earlier = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        facts, _ = wh.fact_frame(B3, [B1, B2, B3])
+        by = re.findall(r"Exchange hashpartitioning\(.*", plan_text(facts))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", earlier)
+    assert by and not any("streamingtv" in line for line in by)
