@@ -34,6 +34,14 @@ def test_rows_without_repeats_are_not_shuffled(spark):
     assert "Exchange" not in plan_text(distinct_rows(df, "x"))
 
 
+def test_repeats_are_compared_only_after_they_are_moved(spark):
+    df = spark.createDataFrame([("a", 0.0), ("a", -0.0), ("b", 1.0)], "x string, y double")
+    found = distinct_rows(df, "x")
+    moved = [line for line in re.findall(r"Exchange hashpartitioning\(.*", plan_text(found)) if "_key" not in line]
+    assert len(moved) == 1 and "REPARTITION_BY_NUM" in moved[0]
+    assert sorted((r.x, r.y) for r in found.collect()) == [("a", 0.0), ("b", 1.0)]
+
+
 def test_missing_rows_tell_nulls_of_neighbouring_columns_apart(spark):
     stamp = "2024-07-12 10:00:00"
     known = landing_frame(spark, [landing_row(B1, "A", stamp, partner="No", dependents=None)])

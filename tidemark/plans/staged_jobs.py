@@ -20,7 +20,7 @@ from tidemark.operators.repeats import distinct_rows
 from tidemark.operators.scd2 import latest_state
 from tidemark.operators.watermark import newer_than, watermark_of
 from tidemark.plans.load_jobs import RUN_DATE
-from tidemark.plans.staging import staged_rows, valid_rows
+from tidemark.plans.staging import TELLING_COLUMNS, staged_rows, valid_rows
 from tidemark.sources.tables import TableSet, spread
 
 ATTRS = S.CUSTOMER_ATTRIBUTES
@@ -30,7 +30,7 @@ def staged(t: TableSet) -> DataFrame:
     """Rows one staging load of everything landed would add (single batch)."""
     wm = watermark_of(t.control_table, S.STAGING_TARGET)
     valid = valid_rows(conform(spread(t.churn_landing))).drop(S.BATCH_ID)
-    return distinct_rows(newer_than(valid, S.STAMP, wm), "customerid", S.STAMP)
+    return distinct_rows(newer_than(valid, S.STAMP, wm), *TELLING_COLUMNS)
 
 
 def rename_landing_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
