@@ -15,6 +15,7 @@ from tidemark.operators.repeats import distinct_rows
 from tidemark.plans import warehouse
 from tidemark.plans.staging import missing_rows, valid_rows
 from tidemark.plans.warehouse import Warehouse
+from tidemark.sources.landing import land_csv_batches, read_landing
 
 
 def plan_text(df) -> str:
@@ -88,3 +89,10 @@ def test_facts_are_moved_without_the_columns_of_their_service(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", earlier)
     assert by and not any("streamingtv" in line for line in by)
+
+
+def test_compressed_batches_read_back_unchanged(spark, tmp_path):
+    feed = odd_feed(spark)
+    land_csv_batches(feed, str(tmp_path / "landed"), compression="gzip")
+    assert not list(tmp_path.glob("landed/*/*.csv")) and list(tmp_path.glob("landed/*/*.csv.gz"))
+    assert sorted(map(str, read_landing(spark, str(tmp_path / "landed")).collect())) == sorted(map(str, feed.collect()))
