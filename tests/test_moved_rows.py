@@ -96,3 +96,15 @@ def test_compressed_batches_read_back_unchanged(spark, tmp_path):
     land_csv_batches(feed, str(tmp_path / "landed"), compression="gzip")
     assert not list(tmp_path.glob("landed/*/*.csv")) and list(tmp_path.glob("landed/*/*.csv.gz"))
     assert sorted(map(str, read_landing(spark, str(tmp_path / "landed")).collect())) == sorted(map(str, feed.collect()))
+
+
+def test_merging_many_rows_copies_files_without_gathering(spark, tmp_path, monkeypatch):
+    wh = Warehouse(spark, str(tmp_path / "w"), {"control_table": empty_control(spark)})
+    wh.run(odd_feed(spark))
+    before = sorted(map(str, wh.appended("staging").collect()))
+    files = wh.data_files("staging")
+    monkeypatch.setattr(warehouse, "_writing_tasks", lambda rows, batches: 1_000)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    wh.compact()
+    assert sorted(map(str, wh.appended("staging").collect())) == before
+    assert wh.data_files("staging") <= files
