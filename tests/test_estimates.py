@@ -50,6 +50,13 @@ def test_churn_model_holdout_auc(spark):
     assert scored.select("customerid").distinct().count() == probs[2]
 
 
+def test_rows_to_learn_from_are_converted_only_once(spark, tmp_path):
+    tables = TableSet(spark, data_dir("sf0.001"))
+    stored = staged(tables, store=str(tmp_path / "rows"))
+    assert not any("churn_landing" in file for file in stored.inputFiles())
+    assert sorted(map(str, stored.collect())) == sorted(map(str, staged(tables).collect()))
+
+
 def test_active_customers_of_any_period(spark):
     folder = data_dir("sf0.01")
     got = {r["batch_id"]: r for r in trend_jobs.rolling_active_customers(spark, folder).collect()}

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark import schema as S
 from tidemark.plans.staged_jobs import staged
+from tidemark.session import new_workspace
 from tidemark.sources.tables import TableSet
 
 CATEGORICAL = ["gender", "seniorcitizen", "partner", "dependents", "phoneservice",
@@ -53,11 +54,12 @@ def churn_pipeline(seed: int = 7) -> Pipeline:
 
 def train_and_score(rows: DataFrame) -> tuple[DataFrame, float]:
     """Fit on the training customers; return per-customer probabilities and holdout AUC."""
-    labelled = training_rows(rows).withColumn("_holdout", holdout_flag()).persist()
-    model = churn_pipeline().fit(labelled.where(~F.col("_holdout")))
-    held = model.transform(labelled.where(F.col("_holdout")))
+    labelled = training_rows(rows).withColumn("_holdout", holdout_flag())
+    known = labelled.select("label", "_holdout", *CATEGORICAL, *NUMERIC).persist()
+    model = churn_pipeline().fit(known.where(~F.col("_holdout")))
+    held = model.transform(known.where(F.col("_holdout")))
     auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(held)
-    labelled.unpersist()
+    known.unpersist()
     others = [c for c in labelled.columns if c not in ("customerid", S.STAMP)]
     latest = (labelled.groupBy("customerid").agg(F.max(F.struct(S.STAMP, *others)).alias("_r"))
                       .select("customerid", "_r.*"))
@@ -68,5 +70,6 @@ def train_and_score(rows: DataFrame) -> tuple[DataFrame, float]:
 
 def predict_churn_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Churn probability of the latest state of each customer with a labelled observation."""
-    scored, _ = train_and_score(staged(TableSet(spark, tables_dir)))
+    rows = staged(TableSet(spark, tables_dir), store=new_workspace(spark, "model") + "/staged")
+    scored, _ = train_and_score(rows)
     return scored

@@ -26,11 +26,18 @@ from tidemark.sources.tables import TableSet, spread
 ATTRS = S.CUSTOMER_ATTRIBUTES
 
 
-def staged(t: TableSet) -> DataFrame:
-    """Rows one staging load of everything landed would add (single batch)."""
+def staged(t: TableSet, store: str | None = None) -> DataFrame:
+    """Rows one staging load of everything landed would add (single batch).
+
+    ``store`` names a new folder to keep the converted rows in. Jobs that go over the rows many
+    times then convert the landed text only once.
+    """
     wm = watermark_of(t.control_table, S.STAGING_TARGET)
-    valid = valid_rows(conform(spread(t.churn_landing))).drop(S.BATCH_ID)
-    return distinct_rows(newer_than(valid, S.STAMP, wm), *TELLING_COLUMNS)
+    conformed = conform(spread(t.churn_landing), keep_batch=False)
+    if store:
+        conformed.write.parquet(store)
+        conformed = t.spark.read.schema(conformed.schema).parquet(store)
+    return distinct_rows(newer_than(valid_rows(conformed), S.STAMP, wm), *TELLING_COLUMNS)
 
 
 def rename_landing_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
