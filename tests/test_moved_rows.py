@@ -11,8 +11,8 @@ from tidemark import schema as S
 from tidemark.functions.conform import conform
 from tidemark.operators import repeats
 from tidemark.operators.dimensions import joined_texts, missing_members, split_text
-from tidemark.operators.repeats import distinct_rows
-from tidemark.plans import warehouse
+from tidemark.operators.repeats import distinct_rows, possible_matches
+from tidemark.plans import staging, warehouse
 from tidemark.plans.staging import missing_rows, valid_rows
 from tidemark.plans.warehouse import Warehouse
 from tidemark.sources.landing import land_csv_batches, read_landing
@@ -53,6 +53,27 @@ def test_missing_rows_tell_nulls_of_neighbouring_columns_apart(spark):
     assert [(r.partner, r.dependents) for r in found] == [(None, "No")]
 
 
+def test_only_rows_that_can_match_few_others_are_kept(spark, monkeypatch):
+    df = spark.createDataFrame([("a", 1), ("b", 2), (None, 3), ("", 4)], "x string, n int")
+    rows = spark.createDataFrame([("a",), ("a",), (None,)], "x string")
+    assert sorted(r.n for r in possible_matches(df, rows, ["x"]).collect()) == [1, 3]
+    monkeypatch.setattr(repeats, "BROADCAST_KEY_LIMIT", 0)
+    assert possible_matches(df, rows, ["x"]).count() == 4
+
+
+def test_few_offered_rows_do_not_move_the_staged_ones(spark, monkeypatch):
+    """Only the staged row that an offered one can equal takes part in the comparison."""
+    stamp = "2024-07-12 10:00:00"
+    known = landing_frame(spark, [landing_row(B1, name, stamp) for name in "ABCDE"])
+    given = landing_frame(spark, [landing_row(B2, "A", stamp), landing_row(B2, "F", stamp)])
+    compared = []
+    keep = staging.possible_matches
+    monkeypatch.setattr(staging, "possible_matches", lambda *args: compared.append(keep(*args)) or compared[-1])
+    found = missing_rows(*[valid_rows(conform(df, keep_batch=False)) for df in (given, known)])
+    assert [r.customerid for r in found.collect()] == ["F"]
+    assert [r.customerid for r in compared[0].collect()] == ["A"]
+
+
 def test_loads_written_as_they_come_hold_the_same_rows(spark, tmp_path, monkeypatch):
     """Large loads are not gathered by batch first; the tables are the same."""
     tables = []
