@@ -112,6 +112,17 @@ def test_facts_are_moved_without_the_columns_of_their_service(spark, tmp_path):
     assert by and not any("streamingtv" in line for line in by)
 
 
+def test_facts_rebuilt_by_stamp_hold_their_version_without_a_join(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "w"), {"control_table": empty_control(spark)})
+    wh.refresh(odd_feed(spark), prejoined=True, by_stamp=True)
+    version = warehouse.VERSION_COLUMNS
+    facts = wh.prejoined_table(S.STAMP, *version)
+    assert "Exchange" not in plan_text(facts)
+    joined = wh.prejoined_table(S.STAMP).join(wh.table("dim_customer").select("customer_key", *version), "customer_key")
+    assert sorted(map(str, facts.collect())) == sorted(map(str, joined.select(*facts.columns).collect()))
+    assert {r.partner for r in facts.where("customerid = 'A'").collect()} == {"No", "Yes"}
+
+
 def test_compressed_batches_read_back_unchanged(spark, tmp_path):
     feed = odd_feed(spark)
     land_csv_batches(feed, str(tmp_path / "landed"), compression="gzip")
